@@ -92,12 +92,18 @@ def polygon_boxes(edges: DataFrame) -> DataFrame:
         F.min("lat1").alias("min_lat"), F.max("lat1").alias("max_lat"))
 
 
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
 def containment(points: DataFrame, edges: DataFrame, box_tile: float = BOX_TILE_DEG,
-                band: float = EDGE_BAND_DEG) -> DataFrame:
+                band: float = EDGE_BAND_DEG, small_edges: bool = False) -> DataFrame:
     """Per point: ``polygon_id``, the lowest id of the polygons strictly containing
     it (NULL if none), and ``on_edge``, whether it lies on an edge of any polygon.
 
-    Points whose box test finds no polygon get no row.
+    Points whose box test finds no polygon get no row.  ``small_edges`` says
+    the edge table has been counted and is small enough to broadcast, which
+    turns both joins into map-side lookups.
     """
     boxes = polygon_boxes(edges)
     box_tiles = (boxes.select("*", F.explode(F.sequence(_cell("min_lon", box_tile),
@@ -106,7 +112,7 @@ def containment(points: DataFrame, edges: DataFrame, box_tile: float = BOX_TILE_
                                                    _cell("max_lat", box_tile))).alias("ty")))
     candidates = (points.select("pid", "px", "py", _cell("px", box_tile).alias("tx"),
                                 _cell("py", box_tile).alias("ty"))
-                  .join(box_tiles, ["tx", "ty"])
+                  .join(_maybe_broadcast(box_tiles, small_edges), ["tx", "ty"])
                   .where(F.col("px").between(F.col("min_lon"), F.col("max_lon"))
                          & F.col("py").between(F.col("min_lat"), F.col("max_lat")))
                   .select("pid", "px", "py", "polygon_id", _cell("py", band).alias("band")))
@@ -114,7 +120,7 @@ def containment(points: DataFrame, edges: DataFrame, box_tile: float = BOX_TILE_
         "polygon_id", "lon1", "lat1", "lon2", "lat2",
         F.explode(F.sequence(_cell(F.least("lat1", "lat2"), band),
                              _cell(F.greatest("lat1", "lat2"), band))).alias("band"))
-    pairs = candidates.join(edge_bands, ["polygon_id", "band"])
+    pairs = candidates.join(_maybe_broadcast(edge_bands, small_edges), ["polygon_id", "band"])
     per_polygon = (pairs.groupBy("pid", "polygon_id")
                    .agg(F.sum(_ray_crosses().cast("int")).alias("crossings"),
                         F.max(_on_segment()).alias("on_edge")))
@@ -125,7 +131,7 @@ def containment(points: DataFrame, edges: DataFrame, box_tile: float = BOX_TILE_
 
 
 def points_on_segments(points: DataFrame, segments: DataFrame,
-                       tile: float = OUTLINE_TILE_DEG) -> DataFrame:
+                       tile: float = OUTLINE_TILE_DEG, small_segments: bool = False) -> DataFrame:
     """Distinct ``pid`` of points lying exactly on one of ``segments``."""
     seg_tiles = (segments.select("lon1", "lat1", "lon2", "lat2",
                                  F.explode(F.sequence(_cell(F.least("lon1", "lon2"), tile),
@@ -136,11 +142,12 @@ def points_on_segments(points: DataFrame, segments: DataFrame,
                          .alias("ty")))
     keyed = points.select("pid", "px", "py", _cell("px", tile).alias("tx"),
                           _cell("py", tile).alias("ty"))
-    return keyed.join(seg_tiles, ["tx", "ty"]).where(_on_segment()).select("pid").distinct()
+    return (keyed.join(_maybe_broadcast(seg_tiles, small_segments), ["tx", "ty"])
+            .where(_on_segment()).select("pid").distinct())
 
 
 def points_near_segments(points: DataFrame, segments: DataFrame, radius: float,
-                         tile: float | None = None) -> DataFrame:
+                         tile: float | None = None, small_segments: bool = False) -> DataFrame:
     """Distinct ``pid`` of points whose distance to some segment is below ``radius``."""
     tile = max(radius, OUTLINE_TILE_DEG) if tile is None else tile
     if tile < radius:
@@ -155,11 +162,13 @@ def points_near_segments(points: DataFrame, segments: DataFrame, radius: float,
                          .alias("ty")))
     keyed = points.select("pid", "px", "py", _cell("px", tile).alias("tx"),
                           _cell("py", tile).alias("ty"))
-    return (keyed.join(seg_tiles, ["tx", "ty"]).where(segment_distance() < r)
+    return (keyed.join(_maybe_broadcast(seg_tiles, small_segments), ["tx", "ty"])
+            .where(segment_distance() < r)
             .select("pid").distinct())
 
 
-def mask_points(points: DataFrame, inside: DataFrame, outline: DataFrame) -> DataFrame:
+def mask_points(points: DataFrame, inside: DataFrame, outline: DataFrame,
+                small_outline: bool = False) -> DataFrame:
     """``pid`` of points inside the dissolved region.
 
     A point is kept when some polygon contains it, or when it lies on an edge
@@ -169,7 +178,7 @@ def mask_points(points: DataFrame, inside: DataFrame, outline: DataFrame) -> Dat
     contained = inside.where(F.col("polygon_id").isNotNull()).select("pid")
     border = (inside.where(F.col("polygon_id").isNull() & F.col("on_edge")).select("pid")
               .join(points, "pid"))
-    on_outline = points_on_segments(border, outline)
+    on_outline = points_on_segments(border, outline, small_segments=small_outline)
     shared = border.select("pid").join(on_outline, "pid", "left_anti")
     return contained.unionByName(shared)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.operators import geo
+from skymesh.session import new_run_dir
 from skymesh.operators.grid import (DEFAULT_GRID, CELLS_PER_REQUEST, GridSpec, grid_generate,
                                     keep_ids, request_batches, summarize)
 from skymesh.sources.boundaries import polygon_names, ring_edges
@@ -27,6 +28,8 @@ POSTAL_CAP_DEG = 0.6
 POSTAL_TILE_DEG = 0.625
 # Default buffer grown around the region when masking with a buffer.
 DEFAULT_BUFFER_DEG = 0.5
+# Edge tables up to this many rows are broadcast to the point side (a few tens of MB).
+MAX_BROADCAST_EDGES = 500_000
 
 
 @dataclass
@@ -47,6 +50,11 @@ class Geography:
     def outline(self) -> DataFrame:
         return geo.outline_edges(self.edges)
 
+    @cached_property
+    def small_edges(self) -> bool:
+        """Whether the edge table is small enough to broadcast; checked by counting it."""
+        return self.edges.count() <= MAX_BROADCAST_EDGES
+
     @cached_property
     def names(self) -> DataFrame:
         return polygon_names(self.boundaries)
@@ -57,7 +65,7 @@ class Geography:
 
     def label(self, points: DataFrame) -> DataFrame:
         """pid, px, py, polygon_id, on_edge, state, district for each point."""
-        inside = geo.containment(points, self.edges)
+        inside = geo.containment(points, self.edges, small_edges=self.small_edges)
         return (points.join(inside, "pid", "left")
                 .withColumn("on_edge", F.coalesce("on_edge", F.lit(False)))
                 .join(self.names, "polygon_id", "left"))
@@ -69,11 +77,22 @@ class Geography:
                                      POSTAL_TILE_DEG)
 
 
+# Grid location tables already written in this process, by application, folder and grid.
+_WRITTEN_LOCATIONS: dict[tuple, str] = {}
+
+
 @dataclass
 class GridGeography:
-    """A grid over one data folder's boundaries: labels, mask and dimension."""
+    """A grid over one data folder's boundaries: labels, mask and dimension.
+
+    The per-cell results (labels, mask flag, nearest pincode) are computed in
+    one pass and written once per session to the shared work folder; every
+    later job over the same folder and grid reads that table instead of
+    repeating the spatial joins.  ``reuse=False`` always recomputes.
+    """
     geo_: Geography
     spec: GridSpec = DEFAULT_GRID
+    reuse: bool = True
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -83,45 +102,63 @@ class GridGeography:
     def points(self) -> DataFrame:
         return geo.as_points(self.grid, "cell_id", "lon", "lat")
 
+    def _computed(self) -> DataFrame:
+        """cell_id, lat, lon, polygon_id, state, district, kept, pincode, distance."""
+        g = self.geo_
+        inside = geo.containment(self.points, g.edges, small_edges=g.small_edges)
+        labels = (self.grid.join(inside.select(F.col("pid").alias("cell_id"), "polygon_id"),
+                                 "cell_id", "left")
+                  .join(g.names, "polygon_id", "left"))
+        kept = geo.mask_points(self.points, inside, g.outline, small_outline=g.small_edges)
+        near = g.pincodes(labels.select(F.col("cell_id").alias("pid"), F.col("lon").alias("px"),
+                                        F.col("lat").alias("py"), "state"))
+        return (labels.join(kept.select(F.col("pid").alias("cell_id"), F.lit(True).alias("kept")),
+                            "cell_id", "left")
+                .join(near.withColumnRenamed("pid", "cell_id"), "cell_id", "left")
+                .select("cell_id", "lat", "lon", "polygon_id", "state", "district",
+                        F.coalesce("kept", F.lit(False)).alias("kept"), "pincode", "distance"))
+
     @cached_property
-    def inside(self) -> DataFrame:
-        return geo.containment(self.points, self.geo_.edges)
+    def locations(self) -> DataFrame:
+        spark = self.geo_.spark
+        if not self.reuse:
+            return self._computed()
+        key = (spark.sparkContext.applicationId, self.geo_.root, self.spec)
+        path = _WRITTEN_LOCATIONS.get(key)
+        if path is None:
+            path = new_run_dir(spark, "grid-locations")
+            self._computed().write.parquet(path)
+            _WRITTEN_LOCATIONS[key] = path
+        return spark.read.parquet(path)
 
     @cached_property
     def labels(self) -> DataFrame:
         """Every grid cell: cell_id, lat, lon, polygon_id, state, district."""
-        return (self.grid.join(self.inside.select(F.col("pid").alias("cell_id"), "polygon_id"),
-                               "cell_id", "left")
-                .join(self.geo_.names, "polygon_id", "left")
-                .select("cell_id", "lat", "lon", "polygon_id", "state", "district"))
-
-    @cached_property
-    def kept_ids(self) -> DataFrame:
-        return geo.mask_points(self.points, self.inside, self.geo_.outline).select(
-            F.col("pid").alias("cell_id"))
+        return self.locations.select("cell_id", "lat", "lon", "polygon_id", "state", "district")
 
     @cached_property
     def mask(self) -> DataFrame:
         """Grid cells inside the country: cell_id, lat, lon."""
-        return self.grid.join(self.kept_ids, "cell_id", "left_semi")
+        return self.locations.where(F.col("kept")).select("cell_id", "lat", "lon")
+
+    @cached_property
+    def kept_ids(self) -> DataFrame:
+        return self.mask.select("cell_id")
 
     def buffered_mask(self, buffer: float) -> DataFrame:
         if buffer <= 0:
             return self.mask
-        near = geo.points_near_segments(
-            self.points.join(self.kept_ids.select(F.col("cell_id").alias("pid")), "pid",
-                             "left_anti"),
-            self.geo_.outline, buffer)
+        outside = self.locations.where(~F.col("kept")).select(
+            F.col("cell_id").alias("pid"), F.col("lon").alias("px"), F.col("lat").alias("py"))
+        near = geo.points_near_segments(outside, self.geo_.outline, buffer,
+                                        small_segments=self.geo_.small_edges)
         ids = self.kept_ids.unionByName(near.select(F.col("pid").alias("cell_id")))
         return self.grid.join(ids, "cell_id", "left_semi")
 
     @cached_property
     def pincodes(self) -> DataFrame:
         """Every grid cell: cell_id, pincode, distance (NULL without a state or a point in reach)."""
-        labelled = self.labels.select(F.col("cell_id").alias("pid"), F.col("lon").alias("px"),
-                                      F.col("lat").alias("py"), "state")
-        near = self.geo_.pincodes(labelled).withColumnRenamed("pid", "cell_id")
-        return self.grid.select("cell_id").join(near, "cell_id", "left")
+        return self.locations.select("cell_id", "pincode", "distance")
 
     @cached_property
     def dimension(self) -> DataFrame:
