@@ -101,3 +101,38 @@ def orphan_cells(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def has_rows(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
+
+
+def violation_summary(df: DataFrame, rules, dimension: DataFrame | None = None,
+                      required=REQUIRED_COLUMNS) -> dict[str, int]:
+    """Counts of rows failing each row-level check, in one scan of ``df``:
+    ranges, required columns, data type and (with ``dimension``) unknown cells.
+
+    The dimension's cell ids are joined as a broadcast when the caller has
+    bounded them; duplicate keys need a shuffle and are checked apart.
+    """
+    types = dict(df.dtypes)
+    rows = df
+    if dimension is not None:
+        known = dimension.select("cell_id").distinct().withColumn("_known", F.lit(True))
+        rows = rows.join(known, "cell_id", "left")
+
+    def missing(c):
+        cond = F.col(c).isNull()
+        if types[c] in ("float", "double"):
+            cond = cond | F.isnan(c)
+        return cond
+
+    broken = F.lit(False)
+    for r in rules:
+        broken = broken | F.coalesce(r.broken(), F.lit(False))
+    null_any = F.lit(False)
+    for c in required:
+        null_any = null_any | missing(c)
+    aggs = [F.count_if(broken).alias("check_ranges"),
+            F.count_if(null_any).alias("check_not_null"),
+            F.count_if(F.col("data_type").isNotNull() & ~F.col("data_type").isin(*DATA_TYPES))
+            .alias("check_data_type")]
+    if dimension is not None:
+        aggs.append(F.count_if(F.col("_known").isNull()).alias("check_foreign_key"))
+    return {k: int(v) for k, v in rows.agg(*aggs).first().asDict().items()}

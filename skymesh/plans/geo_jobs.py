@@ -18,7 +18,7 @@ from skymesh.session import new_run_dir
 from skymesh.operators.grid import (DEFAULT_GRID, CELLS_PER_REQUEST, GridSpec, grid_generate,
                                     keep_ids, request_batches, summarize)
 from skymesh.sources.boundaries import polygon_names, ring_edges
-from skymesh.sources.catalog import AIR_QUALITY, variables
+from skymesh.sources.catalog import AIR_QUALITY
 from skymesh.sources.extracts import read_extracts
 from skymesh.sources.postal import read_postal_points
 from skymesh.sources.tables import read_table, table_path
@@ -267,7 +267,8 @@ def source_coordinates(extracts: DataFrame) -> DataFrame:
 
 
 def _aq_extracts(spark: SparkSession, root: str) -> DataFrame:
-    vars_ = variables(read_table(spark, root, "variable_catalog"), AIR_QUALITY)
+    from skymesh.plans.ingest_jobs import source_variables
+    vars_ = source_variables(spark, root, AIR_QUALITY)
     return read_extracts(spark, table_path(root, "aq_extracts"), vars_)
 
 

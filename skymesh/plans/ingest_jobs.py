@@ -60,8 +60,16 @@ def forecast_request(source: str, as_of=DEFAULT_AS_OF, days: int | None = None)
     return LoadRequest(source, FORECAST, window, issued_by)
 
 
+# Variable lists already read in this process, by application, folder and source.
+_VARIABLES: dict[tuple, list[Variable]] = {}
+
+
 def source_variables(spark: SparkSession, root: str, source: str) -> list[Variable]:
-    return variables(read_table(spark, root, "variable_catalog"), source)
+    """The variable list of ``source`` in the folder's catalog, read once per session."""
+    key = (spark.sparkContext.applicationId, root, source)
+    if key not in _VARIABLES:
+        _VARIABLES[key] = variables(read_table(spark, root, "variable_catalog"), source)
+    return list(_VARIABLES[key])
 
 
 def responses(spark: SparkSession, root: str, source: str) -> DataFrame:

@@ -88,21 +88,18 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def check_batch(batch: DataFrame, source: str, dimension: DataFrame) -> list[str]:
-    """Names of the checks a batch fails; empty when it may be stored."""
-    failed = []
-    if quality.has_rows(quality.range_violations(batch, quality.RULES[source], list(FACT_KEY))):
-        failed.append("check_ranges")
-    nulls = quality.null_counts(batch).where(F.col("null_rows") > 0)
-    if quality.has_rows(nulls):
-        failed.append("check_not_null")
-    if quality.has_rows(quality.bad_data_types(batch)):
-        failed.append("check_data_type")
+def check_batch(batch: DataFrame, source: str, dimension: DataFrame,
+                spec: GridSpec = DEFAULT_GRID) -> list[str]:
+    """Names of the checks a batch fails; empty when it may be stored.
+
+    Row-level checks share one scan; duplicate keys take one aggregation."""
+    from skymesh.operators.joins import bounded_by_grid
+    counts = quality.violation_summary(batch, quality.RULES[source],
+                                       bounded_by_grid(dimension, spec))
+    failed = [name for name, n in counts.items() if n]
     if quality.has_rows(quality.duplicate_keys(batch)):
         failed.append("check_primary_key")
-    if quality.has_rows(quality.orphan_cells(batch, dimension)):
-        failed.append("check_foreign_key")
-    return failed
+    return sorted(failed)
 
 
 def load_batch(spark: SparkSession, root: str, store: Store, request: LoadRequest,
@@ -120,7 +117,7 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
     if n == 0:
         return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
                        "skipped", None, started, _now())
-    failed = check_batch(batch, request.source, dimension)
+    failed = check_batch(batch, request.source, dimension, spec)
     if failed:
         return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
                        "failed", "failed " + ", ".join(failed), started, _now())
