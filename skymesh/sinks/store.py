@@ -32,9 +32,11 @@ class DuplicateKeyError(ValueError):
     """A batch holds more than one row for a key."""
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    """Whether ``path`` holds a table; with ``schema`` an empty table counts too."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        spark.read.parquet(path).limit(0).collect()
+        reader.parquet(path).limit(0).collect()
         return True
     except AnalysisException:
         return False
@@ -76,7 +78,7 @@ def upsert_facts(spark: SparkSession, batch: DataFrame, path: str, schema: T.Str
     if missing:
         raise ValueError(f"batch columns not in the table: {missing}")
     incoming = _partitioned(batch)
-    if not table_exists(spark, path):
+    if not table_exists(spark, path, schema):
         full = incoming.select(*[F.col(c) if c in batch.columns
                                  else F.lit(None).cast(schema[c].dataType).alias(c)
                                  for c in columns], "valid_month")
@@ -121,7 +123,7 @@ def accumulate_dataset(spark: SparkSession, new: DataFrame, path: str,
     """
     columns = new.columns
     incoming = new.withColumn("_is_new", F.lit(True))
-    if table_exists(spark, path):
+    if table_exists(spark, path, new.schema):
         stored = spark.read.schema(new.schema).parquet(path).select(*columns)
         rows = stored.withColumn("_is_new", F.lit(False)).unionByName(incoming)
     else:
@@ -183,7 +185,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, schema: T.St
     partitions the batch touches are read and rewritten."""
     columns = [f.name for f in schema.fields]
     incoming = keep_latest(batch.select(*columns), list(key), order)
-    if not table_exists(spark, path):
+    if not table_exists(spark, path, schema):
         write_facts(incoming, path)
         return read_facts(spark, path, schema).count()
     parts = _partitioned(incoming)
