@@ -103,3 +103,21 @@ def location_sample(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) -> Dat
     return (rows.orderBy("cell_id", "valid_time", "data_type").limit(n)
             .select("cell_id", "valid_time", "data_type", "district", "pincode", "pm2_5",
                     "us_aqi"))
+
+
+def facts_by_location(spark: SparkSession, root: str, state: str | None = None,
+                      data_type: str = "historical") -> DataFrame:
+    """Latest fact rows of one state and data type with their location labels.
+
+    ``state`` defaults to the alphabetically first state of the dimension.
+    """
+    dim = _dimension(spark, root).where(F.col("state").isNotNull())
+    if state is None:
+        chosen = dim.join(F.broadcast(dim.agg(F.min("state").alias("state"))), "state",
+                          "left_semi")
+    else:
+        chosen = dim.where(F.col("state") == state)
+    facts = latest_per_key(spark, root).where(F.col("data_type") == data_type)
+    rows = facts.join(chosen.select("cell_id", "state", "district", "pincode"), "cell_id")
+    return rows.select("cell_id", "valid_time", "data_type", "state", "district", "pincode",
+                       "pm2_5", "pm10", "us_aqi")

@@ -172,3 +172,9 @@ SELECT l.cell_id, l.valid_time, l.data_type, m.district, m.pincode, l.pm2_5, l.u
 FROM latest l JOIN master m USING (cell_id)
 WHERE m.state = (SELECT min(state) FROM master)
 ORDER BY l.cell_id, l.valid_time, l.data_type LIMIT 10"""
+
+FACTS_BY_LOCATION_SQL = f"""WITH {LATEST_CTE}, {MASTER_CTE}
+SELECT l.cell_id, l.valid_time, l.data_type, m.state, m.district, m.pincode,
+       l.pm2_5, l.pm10, l.us_aqi
+FROM latest l JOIN master m USING (cell_id)
+WHERE m.state = (SELECT min(state) FROM master) AND l.data_type = 'historical'"""

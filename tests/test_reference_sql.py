@@ -55,6 +55,7 @@ CASES = [
     (analytics_jobs.aqi_exceedance_hours, extract_sql.AQI_EXCEEDANCE_HOURS_SQL),
     (analytics_jobs.state_forecast_temperature, extract_sql.STATE_FORECAST_TEMPERATURE_SQL),
     (analytics_jobs.location_sample, extract_sql.LOCATION_SAMPLE_SQL),
+    (analytics_jobs.facts_by_location, extract_sql.FACTS_BY_LOCATION_SQL),
 ]
 ORDERED = {extract_jobs.recent_runs, analytics_jobs.location_sample}
 
