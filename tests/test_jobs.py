@@ -73,7 +73,9 @@ def test_failed_checks_write_nothing(spark, small_root):
                 run_jobs.run_combined(spark, root, store, "2024-06-20", spec=BOX)}
     assert outcomes[("air_quality", "historical")].status == "failed"
     assert outcomes[("weather", "forecast")].status == "success"
-    assert not os.path.exists(store.facts("air_quality"))
+    air = spark.read.parquet(store.facts("air_quality"))
+    assert air.where(F.col("data_type") == "historical").count() == 0
+    assert air.count() == 168
 
 
 def test_historical_extract_resumes(spark, small_root):
