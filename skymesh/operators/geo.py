@@ -184,35 +184,44 @@ def mask_points(points: DataFrame, inside: DataFrame, outline: DataFrame,
 
 
 def nearest_neighbour(queries: DataFrame, candidates: DataFrame, value: str, cap: float,
-                      tile: float, salt_buckets: int = 16) -> DataFrame:
+                      tile: float, per_task: int = 200_000, max_salts: int = 64) -> DataFrame:
     """For each query point the candidate with the smallest planar distance, kept
     when the distance is at most ``cap``: pid, ``value``, distance.  Equal
     distances go to the lowest ``value``.
 
     ``candidates`` has ``lat``, ``lon`` and ``value``.  Candidates at one spot
-    are pre-aggregated to their lowest value; they are spread over
-    ``salt_buckets`` salts so that a crowded tile is split across tasks, and
-    query points (the smaller side) are copied to the 3 x 3 tiles around them
-    and to every salt.
+    are pre-aggregated to their lowest value.  Candidates are counted per tile
+    (one row per non-empty tile, bounded by the area searched); a tile holding
+    more than ``per_task`` candidates is split into salts, and each query
+    point is copied only to the non-empty tiles of its 3 x 3 neighbourhood,
+    once per salt of that tile.
     """
     if tile < cap:
         raise ValueError("tiles must be at least as wide as the search cap")
     spots = (candidates.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-             .groupBy("lat", "lon").agg(F.min(value).alias(value)))
-    spots = spots.select(value, F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-                         _cell("lon", tile).alias("tx"), _cell("lat", tile).alias("ty"),
-                         F.pmod(F.xxhash64("lat", "lon"), F.lit(salt_buckets)).alias("salt"))
+             .groupBy("lat", "lon").agg(F.min(value).alias(value))
+             .select(value, F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
+                     _cell("lon", tile).alias("tx"), _cell("lat", tile).alias("ty")))
+    tiles = (spots.groupBy("tx", "ty").count()
+             .select("tx", "ty", F.least(F.lit(max_salts),
+                                         F.ceil(F.col("count") / F.lit(per_task))).cast("int")
+                     .alias("salts")))
+    salted = (spots.join(F.broadcast(tiles), ["tx", "ty"])
+              .withColumn("salt", F.pmod(F.xxhash64("c_lat", "c_lon"), F.col("salts")))
+              .drop("salts"))
     around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     spread = (queries.select("pid", "px", "py", F.explode(around).alias("o"))
               .select("pid", "px", "py", (_cell("px", tile) + F.col("o.dx")).alias("tx"),
-                      (_cell("py", tile) + F.col("o.dy")).alias("ty"),
+                      (_cell("py", tile) + F.col("o.dy")).alias("ty"))
+              .join(F.broadcast(tiles), ["tx", "ty"])
+              .select("pid", "px", "py", "tx", "ty",
                       F.explode(F.sequence(F.lit(0).cast("long"),
-                                           F.lit(salt_buckets - 1).cast("long"))).alias("salt")))
+                                           (F.col("salts") - 1).cast("long"))).alias("salt")))
     dlat = F.col("py") - F.col("c_lat")
     dlon = F.col("px") - F.col("c_lon")
     dist = F.sqrt(dlat * dlat + dlon * dlon)
-    near = (spread.join(spots, ["tx", "ty", "salt"])
+    near = (spread.join(salted, ["tx", "ty", "salt"])
             .select("pid", dist.alias("distance"), value)
             .where(F.col("distance") <= F.lit(float(cap))))
     best = near.groupBy("pid").agg(F.min(F.struct("distance", value)).alias("best"))

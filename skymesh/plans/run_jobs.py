@@ -26,7 +26,7 @@ from skymesh.plans.geo_jobs import Geography, GridGeography
 from skymesh.plans.ingest_jobs import (DEFAULT_AS_OF, DEFAULT_RUN, LoadRequest, forecast_request,
                                        history_request, load_facts, report_mismatches, responses,
                                        source_variables)
-from skymesh.session import new_run_dir
+from skymesh.session import new_run_dir, work_root
 from skymesh.sinks.csv import read_csv, write_csv_replacing
 from skymesh.sinks.runlog import RunEntry, append_run_log
 from skymesh.sinks.store import store_dimension, table_exists, upsert_facts
@@ -138,6 +138,7 @@ def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_
                  dimension: DataFrame | None = None, command: str = "run") -> list[Outcome]:
     """History then forecast for both sources: each batch checked and upserted
     into its fact table, one run-log row per source and phase."""
+    work_root(spark)  # batches are checkpointed under the shared work folder
     geography = GridGeography(Geography(spark, root), spec)
     cells = geography.mask.select("cell_id")
     dimension = geography.dimension if dimension is None else dimension
@@ -339,6 +340,7 @@ def run_backfill(spark: SparkSession, root: str, out: str, start=dt.date(2024, 1
     """Bulk weather history for the masked grid as one Parquet partition per cell
     batch, resumable: batches recorded done with the same layout are skipped."""
     from skymesh.operators.grid import request_batches
+    work_root(spark)
     geography = GridGeography(Geography(spark, root), spec)
     batches = request_batches(geography.mask, batch_size)
     vars_ = source_variables(spark, root, WEATHER)
