@@ -4,7 +4,7 @@ from skymesh.plans.geo_sql import MASTER_CTE
 from skymesh.plans.ingest_sql import (AIR_QUALITY_FORECAST_LOAD_SQL, AIR_QUALITY_HISTORY_LOAD_SQL,
                                       AIR_QUALITY_VARIABLES, EXTRACT_COLUMNS, NAN_TO_NULL_COLUMNS,
                                       WEATHER_FORECAST_LOAD_SQL, WEATHER_HISTORY_LOAD_SQL,
-                                      local_date)
+                                      local_date, load_sql)
 
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in
                    ("inserted_at", "insertion_id", "src_lat", "src_lon")
@@ -178,3 +178,62 @@ SELECT l.cell_id, l.valid_time, l.data_type, m.state, m.district, m.pincode,
        l.pm2_5, l.pm10, l.us_aqi
 FROM latest l JOIN master m USING (cell_id)
 WHERE m.state = (SELECT min(state) FROM master) AND l.data_type = 'historical'"""
+
+
+def _n_values(source: str) -> str:
+    from skymesh.plans.ingest_sql import VARIABLES
+    return " + ".join(f"CAST({v} IS NOT NULL AS INTEGER)" for v in VARIABLES[source])
+
+
+def _extract_rows(source: str, load: str) -> str:
+    return (f"SELECT '{source}' AS source, cell_id, valid_time, data_type, inserted_at, "
+            f"CAST({_n_values(source)} AS INTEGER) AS n_values FROM ({load})")
+
+
+DAILY_EXTRACT_SQL = (
+    _extract_rows("weather", load_sql("weather", "historical", "2024-06-13", "2024-06-15"))
+    + "\nUNION ALL\n"
+    + _extract_rows("air_quality", load_sql("air_quality", "historical", "2024-06-13",
+                                            "2024-06-15")))
+
+FORECAST_EXTRACT_SQL = (_extract_rows("weather", WEATHER_FORECAST_LOAD_SQL) + "\nUNION ALL\n"
+                        + _extract_rows("air_quality", AIR_QUALITY_FORECAST_LOAD_SQL))
+
+
+def _batch_outcome(name: str, source: str, phase: str, start: str, end: str | None,
+                   rules) -> str:
+    nulls = " OR ".join(["cell_id IS NULL", "valid_time IS NULL", "data_type IS NULL",
+                         "src_lat IS NULL OR isnan(src_lat)", "src_lon IS NULL OR isnan(src_lon)",
+                         "pipeline_run_id IS NULL", "inserted_at IS NULL"])
+    bad_type = "data_type IS NOT NULL AND data_type NOT IN ('historical', 'forecast')"
+    end_sql = f"DATE '{end}'" if end else "CAST(NULL AS DATE)"
+    return f"""SELECT '{source}' AS source, '{phase}' AS phase, DATE '{start}' AS window_start,
+       {end_sql} AS window_end, n,
+       (broken + missing + bad_types > 0
+        OR (SELECT count(*) FROM (SELECT 1 FROM {name}
+                                 GROUP BY cell_id, valid_time, data_type HAVING count(*) > 1)) > 0
+        OR (SELECT count(*) FROM {name} WHERE cell_id NOT IN (SELECT cell_id FROM master)) > 0)
+       AS bad
+FROM (SELECT count(*) AS n, count_if(len({_broken(rules)}) > 0) AS broken,
+             count_if({nulls}) AS missing, count_if({bad_type}) AS bad_types FROM {name})"""
+
+
+def _combined_sql() -> str:
+    parts = [("wh", "weather", "historical", "2024-06-13", "2024-06-15", WEATHER_RULES),
+             ("ah", "air_quality", "historical", "2024-06-13", "2024-06-15", AIR_RULES),
+             ("wf", "weather", "forecast", "2024-06-20", None, WEATHER_RULES),
+             ("af", "air_quality", "forecast", "2024-06-20", None, AIR_RULES)]
+    loads = ",\n".join(
+        f"{n} AS (SELECT * FROM ({load_sql(s, p, a, b or '2024-06-26', None if b else '2024-06-20 18:30:00+00')}))"
+        for n, s, p, a, b, _ in parts)
+    outcomes = "\nUNION ALL\n".join(_batch_outcome(n, s, p, a, b, r) for n, s, p, a, b, r in parts)
+    return f"""WITH {MASTER_CTE},
+{loads},
+outcomes AS ({outcomes})
+SELECT source, phase, window_start, window_end,
+       CAST(CASE WHEN n > 0 AND NOT bad THEN n ELSE 0 END AS BIGINT) AS rows_written,
+       CASE WHEN n = 0 THEN 'skipped' WHEN bad THEN 'failed' ELSE 'success' END AS status
+FROM outcomes"""
+
+
+COMBINED_LOAD_SQL = _combined_sql()

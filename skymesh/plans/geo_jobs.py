@@ -118,6 +118,13 @@ class GridGeography:
                 .select("cell_id", "lat", "lon", "polygon_id", "state", "district",
                         F.coalesce("kept", F.lit(False)).alias("kept"), "pincode", "distance"))
 
+    def computed_kept_ids(self) -> DataFrame:
+        """cell_id of masked cells, computed directly (no postal search)."""
+        g = self.geo_
+        inside = geo.containment(self.points, g.edges, small_edges=g.small_edges)
+        return geo.mask_points(self.points, inside, g.outline,
+                               small_outline=g.small_edges).select(F.col("pid").alias("cell_id"))
+
     @cached_property
     def locations(self) -> DataFrame:
         spark = self.geo_.spark
@@ -243,7 +250,9 @@ def mask_coverage(spark: SparkSession, root: str, resolutions=(1.0, 0.5, 0.25),
     parts = []
     for res in resolutions:
         spec = box.with_res(res)
-        kept = GridGeography(geography, spec).kept_ids.agg(F.count("*").alias("kept_cells"))
+        grid_geo = GridGeography(geography, spec)
+        ids = grid_geo.kept_ids if spec == DEFAULT_GRID else grid_geo.computed_kept_ids()
+        kept = ids.agg(F.count("*").alias("kept_cells"))
         parts.append(kept.select(F.lit(float(res)).alias("res"),
                                  F.lit(spec.n_cells).cast("long").alias("box_cells"),
                                  "kept_cells"))

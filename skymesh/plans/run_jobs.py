@@ -109,7 +109,6 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
     started = _now()
     vars_ = source_variables(spark, root, request.source)
     raw = responses(spark, root, request.source)
-    report_mismatches(raw, vars_, request.source)
     window_end = request.window.end if request.data_type == "historical" else None
     # The batch is checked several times and then written: checkpoint it once.
     batch = load_facts(raw, vars_, cells, request, run, spec).checkpoint()
@@ -121,7 +120,7 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
     if failed:
         return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
                        "failed", "failed " + ", ".join(failed), started, _now())
-    upsert_facts(spark, batch, store.facts(request.source), fact_schema(vars_))
+    upsert_facts(spark, batch, store.facts(request.source), fact_schema(vars_), check_keys=False)
     return Outcome(request.source, request.data_type, request.window.start, window_end, n,
                    "success", None, started, _now())
 
@@ -146,6 +145,9 @@ def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_
     requests = [history_request(s, window.start, window.end) for s in SOURCES]
     requests += [forecast_request(WEATHER, as_of, weather_days),
                  forecast_request(AIR_QUALITY, as_of, air_days)]
+    for source in SOURCES:
+        report_mismatches(responses(spark, root, source), source_variables(spark, root, source),
+                          source)
     outcomes = [load_batch(spark, root, store, r, run, cells, dimension, spec) for r in requests]
     append_run_log(spark, [RunEntry(o.source, o.phase, o.window_start, o.window_end,
                                     o.rows_written, o.status, o.error, o.started_at,

@@ -65,13 +65,14 @@ def write_facts(df: DataFrame, path: str) -> None:
 
 
 def upsert_facts(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
-                 key=FACT_KEY) -> int:
+                 key=FACT_KEY, check_keys: bool = True) -> int:
     """Insert ``batch``; on a key already stored, every column the batch carries
     replaces the stored value (even with an older ``inserted_at`` or a NULL)
     and columns the batch lacks keep their stored values.  Returns the
     table's total row count; applying the same batch again changes nothing.
+    ``check_keys=False`` skips the duplicate-key check for a batch already checked.
     """
-    if has_rows(duplicate_keys(batch, key)):
+    if check_keys and has_rows(duplicate_keys(batch, key)):
         raise DuplicateKeyError("batch holds duplicate fact keys; deduplicate it first")
     columns = [f.name for f in schema.fields]
     missing = [c for c in batch.columns if c not in columns]

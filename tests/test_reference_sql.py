@@ -3,7 +3,7 @@
 import pytest
 
 from skymesh.plans import (analytics_jobs, extract_jobs, extract_sql, geo_jobs, geo_sql,
-                           ingest_jobs, ingest_sql)
+                           ingest_jobs, ingest_sql, run_jobs)
 from support import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -56,6 +56,12 @@ CASES = [
     (analytics_jobs.state_forecast_temperature, extract_sql.STATE_FORECAST_TEMPERATURE_SQL),
     (analytics_jobs.location_sample, extract_sql.LOCATION_SAMPLE_SQL),
     (analytics_jobs.facts_by_location, extract_sql.FACTS_BY_LOCATION_SQL),
+    (run_jobs.daily_extract, extract_sql.DAILY_EXTRACT_SQL),
+    (run_jobs.forecast_extract, extract_sql.FORECAST_EXTRACT_SQL),
+    (run_jobs.combined_load, extract_sql.COMBINED_LOAD_SQL),
+    (run_jobs.full_refresh, extract_sql.COMBINED_LOAD_SQL),
+    (run_jobs.csv_export, ingest_sql.WEATHER_HISTORY_LOAD_SQL),
+    (run_jobs.grid_master_build, geo_sql.MASTER_PROJECT_SQL),
 ]
 ORDERED = {extract_jobs.recent_runs, analytics_jobs.location_sample}
 

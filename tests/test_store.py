@@ -108,3 +108,25 @@ def test_csv_round_trip(spark):
     assert r.pm10 != r.pm10  # NaN stays NaN
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().startswith("cell_id,src_lat")
+
+
+def test_extract_csv_reads_back_with_declared_schema(spark, odd_root):
+    from skymesh.plans.ingest_jobs import dataset_csv_scan, source_variables
+    from skymesh.sources.extracts import read_extracts
+    rows = dataset_csv_scan(spark, odd_root)
+    path = new_run_dir(spark, "t-extract-csv")
+    write_csv_replacing(rows.withColumnRenamed("valid_time", "time"), path)
+    back = read_extracts(spark, path, source_variables(spark, odd_root, "air_quality"), "csv")
+    assert back.columns == rows.columns
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_dimension_store_refuses_another_grid(spark, odd_root):
+    from skymesh.operators.grid import DEFAULT_GRID
+    from skymesh.plans import run_jobs
+    from skymesh.sinks.store import GridMismatchError
+    store = run_jobs.Store(new_run_dir(spark, "t-dim"))
+    first = run_jobs.build_grid_master(spark, odd_root, store).count()
+    assert run_jobs.build_grid_master(spark, odd_root, store).count() == first
+    with pytest.raises(GridMismatchError):
+        run_jobs.build_grid_master(spark, odd_root, store, DEFAULT_GRID.with_res(1.0))
