@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +29,9 @@ from skymesh.session import new_run_dir, work_root
 from skymesh.sinks.csv import read_csv, write_csv_replacing
 from skymesh.sinks.runlog import RunEntry, append_run_log
 from skymesh.sinks.store import store_dimension, table_exists, upsert_facts
-from skymesh.sources.catalog import (AIR_QUALITY, SOURCES, WEATHER, FACT_KEY, fact_schema)
+from skymesh.sources.catalog import AIR_QUALITY, SOURCES, WEATHER, fact_schema
 from skymesh.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),

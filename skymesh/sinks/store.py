@@ -10,7 +10,6 @@ partition and untouched partitions are never read or written.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from skymesh.operators.quality import duplicate_keys, has_rows
 from skymesh.session import new_run_dir
 from skymesh.sources.catalog import FACT_KEY
 
-log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("data_type", "valid_month")
 
