@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skymesh.functions.periods import month_chunks, trailing_window
+from skymesh.functions.periods import FIRST_AVAILABLE, month_chunks, trailing_window
 from skymesh.functions.timefns import as_date, local_date
 from skymesh.operators import quality
 from skymesh.operators.grid import CELLS_PER_REQUEST, DEFAULT_GRID, GridSpec
@@ -258,6 +258,18 @@ CHUNK_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
                              T.StructField("rows", T.LongType())])
 
 
+def chunk_of(day, start, months: int, first_available: dt.date | None = None):
+    """Start of the month chunk holding ``day`` when chunks are counted from
+    ``start``, clipped like the planned chunks to the source's first day."""
+    first = as_date(start)
+    base = F.trunc(F.lit(first), "month")
+    k = F.floor(F.months_between(F.trunc(day, "month"), base) / F.lit(months)).cast("int")
+    out = F.greatest(F.add_months(base, k * months), F.lit(first))
+    if first_available is not None:
+        out = F.greatest(out, F.lit(first_available))
+    return out
+
+
 def run_historical(spark: SparkSession, root: str, out: str, start=HISTORICAL_RANGE[0],
                    end=HISTORICAL_RANGE[1], months: int = HISTORICAL_CHUNK_MONTHS,
                    sources=SOURCES, run: RunContext = DEFAULT_RUN,
@@ -289,11 +301,11 @@ def run_historical(spark: SparkSession, root: str, out: str, start=HISTORICAL_RA
                            history_request(source, lo, hi), run, spec)
         chunk_df = spark.createDataFrame([(r["chunk_start"], r["chunk_end"]) for r in chunks],
                                          "chunk_start date, chunk_end date")
-        day = local_date("valid_time")
-        tagged = facts.join(F.broadcast(chunk_df),
-                            (day >= F.col("chunk_start")) & (day <= F.col("chunk_end")))
+        tagged = facts.withColumn("chunk_start", chunk_of(local_date("valid_time"), start, months,
+                                                          FIRST_AVAILABLE.get(source)))
+        tagged = tagged.join(F.broadcast(chunk_df.select("chunk_start")), "chunk_start")
         path = f"{out}/{source}"
-        (tagged.drop("chunk_end").write.mode("overwrite")
+        (tagged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path))
         counts = (spark.read.parquet(path).groupBy("chunk_start").count()
                   if table_exists(spark, path) else None)
