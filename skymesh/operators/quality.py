@@ -105,8 +105,9 @@ def has_rows(df: DataFrame) -> bool:
 
 def violation_summary(df: DataFrame, rules, dimension: DataFrame | None = None,
                       required=REQUIRED_COLUMNS) -> dict[str, int]:
-    """Counts of rows failing each row-level check, in one scan of ``df``:
-    ranges, required columns, data type and (with ``dimension``) unknown cells.
+    """The row count and the counts of rows failing each row-level check, in one
+    scan of ``df``: ranges, required columns, data type and (with
+    ``dimension``) unknown cells.
 
     The dimension's cell ids are joined as a broadcast when the caller has
     bounded them; duplicate keys need a shuffle and are checked apart.
@@ -129,7 +130,8 @@ def violation_summary(df: DataFrame, rules, dimension: DataFrame | None = None,
     null_any = F.lit(False)
     for c in required:
         null_any = null_any | missing(c)
-    aggs = [F.count_if(broken).alias("check_ranges"),
+    aggs = [F.count("*").alias("rows"),
+            F.count_if(broken).alias("check_ranges"),
             F.count_if(null_any).alias("check_not_null"),
             F.count_if(F.col("data_type").isNotNull() & ~F.col("data_type").isin(*DATA_TYPES))
             .alias("check_data_type")]

@@ -87,17 +87,21 @@ def _now() -> dt.datetime:
 
 
 def check_batch(batch: DataFrame, source: str, dimension: DataFrame,
-                spec: GridSpec = DEFAULT_GRID) -> list[str]:
-    """Names of the checks a batch fails; empty when it may be stored.
+                spec: GridSpec = DEFAULT_GRID) -> tuple[int, list[str]]:
+    """The batch's row count and the names of the checks it fails.
 
-    Row-level checks share one scan; duplicate keys take one aggregation."""
+    Row-level checks and the count share one scan; duplicate keys take one
+    aggregation, run only when the batch has rows."""
     from skymesh.operators.joins import bounded_by_grid
     counts = quality.violation_summary(batch, quality.RULES[source],
                                        bounded_by_grid(dimension, spec))
-    failed = [name for name, n in counts.items() if n]
+    n = counts.pop("rows")
+    if n == 0:
+        return 0, []
+    failed = [name for name, bad in counts.items() if bad]
     if quality.has_rows(quality.duplicate_keys(batch)):
         failed.append("check_primary_key")
-    return sorted(failed)
+    return n, sorted(failed)
 
 
 def load_batch(spark: SparkSession, root: str, store: Store, request: LoadRequest,
@@ -110,11 +114,10 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
     window_end = request.window.end if request.data_type == "historical" else None
     # The batch is checked several times and then written: checkpoint it once.
     batch = load_facts(raw, vars_, cells, request, run, spec).checkpoint()
-    n = batch.count()
+    n, failed = check_batch(batch, request.source, dimension, spec)
     if n == 0:
         return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
                        "skipped", None, started, _now())
-    failed = check_batch(batch, request.source, dimension, spec)
     if failed:
         return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
                        "failed", "failed " + ", ".join(failed), started, _now())
