@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +150,13 @@ def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_
     for source in SOURCES:
         report_mismatches(responses(spark, root, source), source_variables(spark, root, source),
                           source)
-    outcomes = [load_batch(spark, root, store, r, run, cells, dimension, spec) for r in requests]
+    outcomes = []
+    # The two sources of a phase write different tables, so their jobs run side by
+    # side; every history batch finishes before any forecast batch starts.
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        for phase in (requests[:len(SOURCES)], requests[len(SOURCES):]):
+            outcomes += list(pool.map(
+                lambda r: load_batch(spark, root, store, r, run, cells, dimension, spec), phase))
     append_run_log(spark, [RunEntry(o.source, o.phase, o.window_start, o.window_end,
                                     o.rows_written, o.status, o.error, o.started_at,
                                     o.finished_at or _now()) for o in outcomes],
@@ -206,15 +213,18 @@ def _export_loads(spark: SparkSession, root: str, store: Store, requests: list[L
                   with_dimension: bool) -> DataFrame:
     geography = GridGeography(Geography(spark, root), spec)
     cells = geography.mask.select("cell_id")
-    parts = []
-    for request, name in zip(requests, names):
+    def export(request: LoadRequest, name: str) -> DataFrame:
         vars_ = source_variables(spark, root, request.source)
         facts = load_facts(responses(spark, root, request.source), vars_, cells, request, run,
                            spec)
         path = store.export(name)
         write_csv_replacing(facts, path)
         written = read_csv(spark, path, fact_schema(vars_))
-        parts.append(extract_rows(written, request.source, vars_))
+        return extract_rows(written, request.source, vars_)
+
+    # Each source writes its own folder, so the exports run side by side.
+    with ThreadPoolExecutor(max_workers=len(requests)) as pool:
+        parts = list(pool.map(export, requests, names))
     if with_dimension:
         write_csv_replacing(geography.dimension, store.export("grid_master"))
     out = parts[0]
@@ -285,19 +295,24 @@ def run_historical(spark: SparkSession, root: str, out: str, start=HISTORICAL_RA
     the job commits, and only then is the chunk recorded as done.
     """
     planned = month_chunks(spark, start, end, months, sources)
-    done_path = f"{out}/_done"
+
+    def done_path(source: str) -> str:
+        return f"{out}/_done_{source}"
+
     done = done_chunks(read_table(spark, root, "run_log"))
-    if table_exists(spark, done_path):
-        done = done.unionByName(spark.read.schema(CHUNK_SCHEMA).parquet(done_path)
-                                .select("source", "chunk_start", "chunk_end"))
+    for source in sources:
+        if table_exists(spark, done_path(source), CHUNK_SCHEMA):
+            done = done.unionByName(spark.read.schema(CHUNK_SCHEMA).parquet(done_path(source))
+                                    .select("source", "chunk_start", "chunk_end"))
+    # The chunk list is small (one row per source and chunk of the range).
     pending = pending_chunks(planned, done).collect()
     geography = GridGeography(Geography(spark, root), spec)
     cells = geography.mask.select("cell_id")
-    written = []
-    for source in sources:
+
+    def extract(source: str) -> DataFrame | None:
         chunks = [r for r in pending if r["source"] == source]
         if not chunks:
-            continue
+            return None
         lo, hi = min(r["chunk_start"] for r in chunks), max(r["chunk_end"] for r in chunks)
         vars_ = source_variables(spark, root, source)
         facts = load_facts(responses(spark, root, source), vars_, cells,
@@ -320,16 +335,20 @@ def run_historical(spark: SparkSession, root: str, out: str, start=HISTORICAL_RA
         report = report.select("source", "chunk_start", "chunk_end",
                                F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
         report = report.join(chunk_df.select("chunk_start"), "chunk_start", "left_semi")
-        report.write.mode("append").parquet(done_path)
-        written.append(report)
+        report.write.mode("append").parquet(done_path(source))
+        return spark.read.schema(CHUNK_SCHEMA).parquet(done_path(source)).join(
+            chunk_df.select("chunk_start"), "chunk_start", "left_semi").select(
+            "source", "chunk_start", "chunk_end", "rows")
+
+    # Sources write separate folders and done records, so they run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        written = [w for w in pool.map(extract, sources) if w is not None]
     if not written:
         return spark.createDataFrame([], CHUNK_SCHEMA)
-    result = spark.read.schema(CHUNK_SCHEMA).parquet(done_path)
-    keys = written[0]
+    result = written[0]
     for w in written[1:]:
-        keys = keys.unionByName(w)
-    return result.join(keys.select("source", "chunk_start"), ["source", "chunk_start"],
-                       "left_semi")
+        result = result.unionByName(w)
+    return result
 
 
 def historical_extract(spark: SparkSession, root: str) -> DataFrame:
