@@ -237,3 +237,65 @@ FROM outcomes"""
 
 
 COMBINED_LOAD_SQL = _combined_sql()
+
+
+def _historical_extract_sql() -> str:
+    """2024 in two-month chunks per source, clipped to each source's first day,
+    minus chunks the run log records, with the rows of each chunk."""
+    loads = "\nUNION ALL\n".join(
+        f"SELECT '{s}' AS source, {local_date('valid_time')} AS d FROM ("
+        f"{load_sql(s, 'historical', '2024-01-01', '2024-12-31')})"
+        for s in ("weather", "air_quality"))
+    return f"""WITH rows AS ({loads}),
+months AS (
+  SELECT CAST(m AS DATE) AS chunk_start,
+         CAST(m + INTERVAL 2 MONTH - INTERVAL 1 DAY AS DATE) AS chunk_end
+  FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 2 MONTH) t(m)),
+planned AS (
+  SELECT s.source, greatest(m.chunk_start, s.first_day) AS chunk_start, m.chunk_end
+  FROM months m, (VALUES ('weather', DATE '1940-01-01'), ('air_quality', DATE '2022-08-01'))
+       s(source, first_day)
+  WHERE m.chunk_end >= s.first_day),
+pending AS (
+  SELECT p.* FROM planned p WHERE NOT EXISTS (
+    SELECT 1 FROM run_log d WHERE d.command = 'historical' AND d.status = 'success'
+      AND d.phase = 'historical' AND d.source = p.source
+      AND d.window_start = p.chunk_start AND d.window_end = p.chunk_end))
+SELECT p.source, p.chunk_start, p.chunk_end,
+       (SELECT count(*) FROM rows r WHERE r.source = p.source
+          AND r.d BETWEEN p.chunk_start AND p.chunk_end) AS rows
+FROM pending p"""
+
+
+HISTORICAL_EXTRACT_SQL = _historical_extract_sql()
+
+
+def _parquet_backfill_sql() -> str:
+    from skymesh.plans.geo_sql import CELL_BATCHES_SQL
+    return f"""WITH batches AS ({CELL_BATCHES_SQL}),
+rows AS (SELECT cell_id FROM ({load_sql('weather', 'historical', '2024-01-01', '2024-12-31')}))
+SELECT batch_id, CAST(count(*) AS INTEGER) AS n_cells,
+       CAST(sum((SELECT count(*) FROM rows r WHERE r.cell_id = b.cell_id)) AS BIGINT) AS rows
+FROM batches b GROUP BY batch_id"""
+
+
+PARQUET_BACKFILL_SQL = _parquet_backfill_sql()
+
+
+def _stream_sql() -> str:
+    from skymesh.plans.geo_sql import EDGES_CTE, OUTLINE_CTE, grid_cte, mask_cte
+    from skymesh.plans.ingest_sql import flatten_cte
+    cols = ", ".join(AIR_QUALITY_VARIABLES)
+    return f"""WITH {EDGES_CTE}, {OUTLINE_CTE}, {grid_cte()}, {mask_cte()},
+{flatten_cte('air_quality', "data_type IN ('historical', 'forecast')")},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cell_id, valid_time, data_type
+                               ORDER BY landed_at DESC, start_s DESC) AS rn
+  FROM flat WHERE cell_id IN (SELECT cell_id FROM mask))
+SELECT cell_id, src_lat, src_lon, valid_time, {cols}, data_type,
+       'air_quality-grid' AS pipeline_run_id, 'landed-' || CAST(epoch_us(landed_at) AS VARCHAR)
+       AS insertion_id, landed_at AS inserted_at
+FROM ranked WHERE rn = 1"""
+
+
+INCREMENTAL_UPSERT_STREAM_SQL = _stream_sql()

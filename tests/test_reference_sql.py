@@ -62,6 +62,9 @@ CASES = [
     (run_jobs.full_refresh, extract_sql.COMBINED_LOAD_SQL),
     (run_jobs.csv_export, ingest_sql.WEATHER_HISTORY_LOAD_SQL),
     (run_jobs.grid_master_build, geo_sql.MASTER_PROJECT_SQL),
+    (run_jobs.historical_extract, extract_sql.HISTORICAL_EXTRACT_SQL),
+    (run_jobs.parquet_backfill, extract_sql.PARQUET_BACKFILL_SQL),
+    (run_jobs.incremental_upsert_stream, extract_sql.INCREMENTAL_UPSERT_STREAM_SQL),
 ]
 ORDERED = {extract_jobs.recent_runs, analytics_jobs.location_sample}
 
