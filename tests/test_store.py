@@ -130,3 +130,17 @@ def test_dimension_store_refuses_another_grid(spark, odd_root):
     assert run_jobs.build_grid_master(spark, odd_root, store).count() == first
     with pytest.raises(GridMismatchError):
         run_jobs.build_grid_master(spark, odd_root, store, DEFAULT_GRID.with_res(1.0))
+
+
+def test_run_log_failure_does_not_raise(spark):
+    from skymesh.sinks.runlog import RunEntry, append_run_log
+    blocker = new_run_dir(spark, "t-log")
+    with open(blocker, "w") as fh:  # a plain file where the log folder should be
+        fh.write("not a table")
+    now = dt.datetime(2024, 6, 20, tzinfo=UTC)
+    entry = RunEntry("weather", "forecast", dt.date(2024, 6, 20), None, 0, "skipped", "x" * 400,
+                     now, now)
+    assert append_run_log(spark, [entry], blocker, "run-0001", "run") is None
+    good = new_run_dir(spark, "t-log")
+    rows = append_run_log(spark, [entry, entry], good, "run-0001", "run").collect()
+    assert [r.run_id for r in rows] == [1, 2] and len(rows[0].error) == 300
