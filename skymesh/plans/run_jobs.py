@@ -434,8 +434,12 @@ def incremental_upsert_stream(spark: SparkSession, root: str,
     cells = GridGeography(Geography(spark, root), spec).mask.select("cell_id")
     store = _fresh_store(spark, "stream")
     landed = table_path(root, "air_responses")
-    response_schema = spark.read.parquet(landed).schema
+    static = spark.read.parquet(landed)
+    files = static.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(landed.rstrip("/"))
+    # A table landed as one file is streamed from its folder, filtered to its name.
+    source_path, glob = (root, "air_responses.parquet") if single_file else (landed, None)
     table = store.facts(AIR_QUALITY)
-    run_upsert_stream(spark, root, response_schema, vars_, AIR_QUALITY, cells, table,
-                      f"{store.root}/_checkpoint", spec, file_glob="air_responses.parquet")
+    run_upsert_stream(spark, source_path, static.schema, vars_, AIR_QUALITY, cells, table,
+                      f"{store.root}/_checkpoint", spec, file_glob=glob)
     return read_stream_table(spark, table, vars_)
