@@ -121,3 +121,17 @@ def facts_by_location(spark: SparkSession, root: str, state: str | None = None,
     rows = facts.join(chosen.select("cell_id", "state", "district", "pincode"), "cell_id")
     return rows.select("cell_id", "valid_time", "data_type", "state", "district", "pincode",
                        "pm2_5", "pm10", "us_aqi")
+
+
+def weather_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Observed weather per district and local day: hours, temperature range and
+    mean, and total precipitation."""
+    dim = _dimension(spark, root).where(F.col("district").isNotNull()).select(
+        "cell_id", "state", "district")
+    rows = weather_history_load(spark, root).join(dim, "cell_id")
+    return (rows.groupBy("state", "district", local_date("valid_time").alias("local_date"))
+            .agg(F.count("*").alias("n_hours"),
+                 F.min("temperature_2m").alias("min_temperature_2m"),
+                 F.max("temperature_2m").alias("max_temperature_2m"),
+                 F.avg(F.col("temperature_2m").cast("double")).alias("mean_temperature_2m"),
+                 F.sum(F.col("precipitation").cast("double")).alias("total_precipitation")))

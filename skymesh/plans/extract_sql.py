@@ -299,3 +299,11 @@ FROM ranked WHERE rn = 1"""
 
 
 INCREMENTAL_UPSERT_STREAM_SQL = _stream_sql()
+
+WEATHER_DAILY_SUMMARY_SQL = f"""WITH {MASTER_CTE},
+w AS (SELECT * FROM ({WEATHER_HISTORY_LOAD_SQL}))
+SELECT m.state, m.district, {local_date('w.valid_time')} AS local_date, count(*) AS n_hours,
+       min(w.temperature_2m) AS min_temperature_2m, max(w.temperature_2m) AS max_temperature_2m,
+       avg(CAST(w.temperature_2m AS DOUBLE)) AS mean_temperature_2m,
+       sum(CAST(w.precipitation AS DOUBLE)) AS total_precipitation
+FROM w JOIN master m USING (cell_id) WHERE m.district IS NOT NULL GROUP BY ALL"""

@@ -56,6 +56,7 @@ CASES = [
     (analytics_jobs.state_forecast_temperature, extract_sql.STATE_FORECAST_TEMPERATURE_SQL),
     (analytics_jobs.location_sample, extract_sql.LOCATION_SAMPLE_SQL),
     (analytics_jobs.facts_by_location, extract_sql.FACTS_BY_LOCATION_SQL),
+    (analytics_jobs.weather_daily_summary, extract_sql.WEATHER_DAILY_SUMMARY_SQL),
     (run_jobs.daily_extract, extract_sql.DAILY_EXTRACT_SQL),
     (run_jobs.forecast_extract, extract_sql.FORECAST_EXTRACT_SQL),
     (run_jobs.combined_load, extract_sql.COMBINED_LOAD_SQL),
