@@ -128,3 +128,31 @@ def test_stream_equals_batch_whatever_the_batching(spark, small_root):
     run_upsert_stream(spark, f"{folder}/*", landed.schema, vars_, "air_quality", cells, table,
                       ckpt, files_per_batch=1)
     assert read_stream_table(spark, table, vars_).exceptAll(expected).count() == 0
+
+
+def test_stream_restart_picks_up_new_files_only(spark, small_root):
+    from skymesh.plans.ingest_jobs import source_variables
+    from skymesh.plans.geo_jobs import Geography, GridGeography
+    vars_ = source_variables(spark, small_root, "air_quality")
+    cells = GridGeography(Geography(spark, small_root)).mask.select("cell_id")
+    landed = spark.read.parquet(os.path.join(small_root, "air_responses.parquet"))
+    rows = landed.orderBy("landed_at").collect()
+    folder = tempfile.mkdtemp(prefix="stream-restart-")
+    half = len(rows) // 2
+    for i, row in enumerate(rows[:half]):
+        spark.createDataFrame([row], landed.schema).write.parquet(f"{folder}/part-{i:03d}")
+    store = new_run_dir(spark, "t-restart")
+    table, ckpt = f"{store}/facts", f"{store}/_checkpoint"
+    run_upsert_stream(spark, f"{folder}/*", landed.schema, vars_, "air_quality", cells, table,
+                      ckpt)
+    for i, row in enumerate(rows[half:], start=half):
+        spark.createDataFrame([row], landed.schema).write.parquet(f"{folder}/part-{i:03d}")
+    run_upsert_stream(spark, f"{folder}/*", landed.schema, vars_, "air_quality", cells, table,
+                      ckpt)
+    once = new_run_dir(spark, "t-restart-once")
+    run_upsert_stream(spark, f"{folder}/*", landed.schema, vars_, "air_quality", cells,
+                      f"{once}/facts", f"{once}/_checkpoint")
+    got = read_stream_table(spark, table, vars_)
+    want = read_stream_table(spark, f"{once}/facts", vars_)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
