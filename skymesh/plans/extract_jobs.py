@@ -42,8 +42,10 @@ def accumulated_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_sort(spark: SparkSession, root: str) -> DataFrame:
-    """Accumulated facts in ascending cell, time and data type (a range-partitioned sort)."""
-    return accumulated_facts(spark, root).orderBy("cell_id", "valid_time", "data_type")
+    """Accumulated facts in ascending cell, time and data type, NULL data types last
+    (a range-partitioned sort)."""
+    return accumulated_facts(spark, root).orderBy(
+        "cell_id", "valid_time", F.col("data_type").asc_nulls_last())
 
 
 def rows_by_data_type(spark: SparkSession, root: str) -> DataFrame:

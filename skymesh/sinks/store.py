@@ -129,18 +129,19 @@ def accumulate_dataset(spark: SparkSession, new: DataFrame, path: str,
         rows = incoming
     latest = keep_latest(rows, list(key), ["inserted_at", "insertion_id"]).drop("_is_new")
     ordered = (latest.repartitionByRange("cell_id", "valid_time")
-               .sortWithinPartitions("cell_id", "valid_time", "data_type"))
+               .sortWithinPartitions("cell_id", "valid_time", F.col("data_type").asc_nulls_last()))
     staged_path = new_run_dir(spark, "dataset-staging")
     ordered.write.parquet(staged_path)
     staged = spark.read.schema(new.schema).parquet(staged_path)
     (staged.repartitionByRange("cell_id", "valid_time")
-     .sortWithinPartitions("cell_id", "valid_time", "data_type")
+     .sortWithinPartitions("cell_id", "valid_time", F.col("data_type").asc_nulls_last())
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).count()
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).orderBy("cell_id", "valid_time", "data_type")
+    return spark.read.schema(schema).parquet(path).orderBy(
+        "cell_id", "valid_time", F.col("data_type").asc_nulls_last())
 
 
 def upsert_dimension(stored: DataFrame, new: DataFrame, key: str = "cell_id") -> DataFrame:

@@ -78,6 +78,6 @@ def test_matches_reference_sql(spark, odd_root, job, sql):
 def test_dataset_sort_is_ordered(spark, odd_root):
     rows = extract_jobs.dataset_sort(spark, odd_root).select(
         "cell_id", "valid_time", "data_type").collect()
-    keys = [(r[0], r[1], "" if r[2] is None else r[2]) for r in rows]
+    keys = [(r[0], r[1], (r[2] is None, r[2] or "")) for r in rows]
     assert keys == sorted(keys)
     assert len(rows) == extract_jobs.latest_per_key(spark, odd_root).count()
