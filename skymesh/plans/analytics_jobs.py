@@ -100,7 +100,7 @@ def location_sample(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) -> Dat
     cells = dim.join(F.broadcast(first_state), "state", "left_semi")
     rows = latest_per_key(spark, root).join(cells.select("cell_id", "district", "pincode"),
                                              "cell_id")
-    return (rows.orderBy("cell_id", "valid_time", "data_type").limit(n)
+    return (rows.orderBy("cell_id", "valid_time", F.col("data_type").asc_nulls_last()).limit(n)
             .select("cell_id", "valid_time", "data_type", "district", "pincode", "pm2_5",
                     "us_aqi"))
 
