@@ -31,10 +31,12 @@ def nan_to_null(c: Column) -> Column:
 
 
 def measurement(series_value: Column, var: Variable) -> Column:
-    """A landed float as its stored type: NaN is NULL, code columns are rounded to smallint."""
+    """A landed float as its stored type: NaN is NULL, code columns are rounded to
+    smallint (a value outside the smallint range becomes NULL rather than
+    failing the job)."""
     value = nan_to_null(series_value.cast("float"))
     if var.stored_type == "smallint":
-        return F.round(value).cast("smallint").alias(var.name)
+        return F.round(value).try_cast("smallint").alias(var.name)
     return value.alias(var.name)
 
 
