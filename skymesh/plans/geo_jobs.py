@@ -170,18 +170,14 @@ class GridGeography:
     @cached_property
     def dimension(self) -> DataFrame:
         """The location dimension: one row per masked cell, eight columns."""
-        return project_master(self.mask.select("cell_id"), self.labels, self.pincodes,
-                              self.spec.res)
-
-
-def project_master(cells: DataFrame, labels: DataFrame, pincodes: DataFrame,
-                   res: float) -> DataFrame:
-    """Shape labelled cells into cell_id, latitude, longitude, resolution_deg,
-    in_india, state, district, pincode; a cell on a district border has NULL
-    labels and ``in_india`` false."""
-    rows = cells.join(labels, "cell_id").join(pincodes.select("cell_id", "pincode"), "cell_id",
-                                               "left")
-    return rows.select(
+        return shape_dimension(self.locations.where(F.col("kept")), self.spec.res)
+
+
+def shape_dimension(cells: DataFrame, res: float) -> DataFrame:
+    """Shape labelled cells (cell_id, lat, lon, state, district, pincode) into
+    cell_id, latitude, longitude, resolution_deg, in_india, state, district,
+    pincode; a cell on a district border has NULL labels and ``in_india`` false."""
+    return cells.select(
         F.col("cell_id").cast("int").alias("cell_id"),
         F.col("lat").cast("float").alias("latitude"),
         F.col("lon").cast("float").alias("longitude"),

@@ -38,3 +38,12 @@ def test_trailing_window_pushes_time_filter(spark, small_root):
 def test_column_pruning_in_counts(spark, small_root):
     text = plan_text(extract_jobs.rows_by_data_type(spark, small_root))
     assert "ReadSchema" in text
+
+
+def test_dimension_is_broadcast_to_the_facts(spark, small_root):
+    from skymesh.plans import analytics_jobs
+    text = plan_text(analytics_jobs.district_daily_air_quality(spark, small_root))
+    assert "BroadcastHashJoin" in text
+    # The dimension comes from one pruned scan of the grid-location table.
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert "ReadSchema: struct<cell_id:int,state:string,district:string,kept:boolean>" in scans
