@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skymesh.operators import geo
 from skymesh.operators.grid import (DEFAULT_GRID, CELLS_PER_REQUEST, GridSpec, grid_generate,
                                     keep_ids, request_batches, summarize)
-from skymesh.session import new_run_dir
+from skymesh.session import new_run_dir, work_root
 from skymesh.sources.boundaries import polygon_names, ring_edges
 from skymesh.sources.catalog import AIR_QUALITY
 from skymesh.sources.extracts import read_extracts
@@ -283,7 +283,14 @@ def distinct_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_coordinates(geography: Geography, coords: DataFrame) -> DataFrame:
-    """src_lat, src_lon, state, district, pincode for distinct coordinate pairs."""
+    """src_lat, src_lon, state, district, pincode for distinct coordinate pairs.
+
+    The pairs feed several branches (containment, labels, nearest search), so
+    they are checkpointed once: a small table instead of repeated scans of the
+    fact rows they come from.
+    """
+    work_root(geography.spark)
+    coords = coords.checkpoint()
     points = coords.select(F.struct("src_lat", "src_lon").alias("pid"),
                            F.col("src_lon").cast("double").alias("px"),
                            F.col("src_lat").cast("double").alias("py"))
