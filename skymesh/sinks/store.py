@@ -70,8 +70,11 @@ def upsert_facts(spark: SparkSession, batch: DataFrame, path: str, schema: T.Str
     table's total row count; applying the same batch again changes nothing.
     ``check_keys=False`` skips the duplicate-key check for a batch already checked.
     """
-    if check_keys and has_rows(duplicate_keys(batch, key)):
-        raise DuplicateKeyError("batch holds duplicate fact keys; deduplicate it first")
+    if check_keys:
+        if has_rows(batch.where(F.greatest(*[F.col(c).isNull() for c in key]))):
+            raise ValueError("batch rows must have every key column filled")
+        if has_rows(duplicate_keys(batch, key)):
+            raise DuplicateKeyError("batch holds duplicate fact keys; deduplicate it first")
     columns = [f.name for f in schema.fields]
     missing = [c for c in batch.columns if c not in columns]
     if missing:

@@ -63,6 +63,13 @@ def test_duplicate_batch_keys_are_refused(spark):
         upsert_facts(spark, facts(spark, [row, row]), path, SCHEMA)
 
 
+def test_batch_with_missing_key_is_refused(spark):
+    path = new_run_dir(spark, "t-nullkey")
+    row = (1, 10.0, 70.0, t(1), 5.0, 7.0, None, "p", "a", t(20))
+    with pytest.raises(ValueError):
+        upsert_facts(spark, facts(spark, [row]), path, SCHEMA)
+
+
 def test_latest_wins_whatever_the_batching(spark):
     old = (1, 10.0, 70.0, t(1), 1.0, 1.0, "historical", "p", "a", t(5))
     new = (1, 10.0, 70.0, t(1), 2.0, 2.0, "historical", "p", "b", t(9))
