@@ -71,3 +71,41 @@ def test_containment_equals_brute_force(spark):
             on = any(_brute_inside(px, py, [ring])[1] for _, ring in polygons)
             want = (min(inside) if inside else None, on)
             assert got.get(pid, (None, False)) == want, (pid, px, py)
+
+
+def _fact_rows(draw_rows, day0=1):
+    import datetime as dt
+    utc = dt.timezone.utc
+    return [(cell, 10.0, 70.0, dt.datetime(2024, 6, day0 + hour // 24, hour % 24, 30, tzinfo=utc),
+             value, 1.0, kind, "p", "i", dt.datetime(2024, 7, 1, tzinfo=utc))
+            for cell, hour, kind, value in draw_rows]
+
+
+key_rows = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 60),
+                              st.sampled_from(["historical", "forecast"]),
+                              st.one_of(st.none(), st.floats(-5, 5, width=32))),
+                    max_size=12, unique_by=lambda r: r[:3])
+
+
+@settings(max_examples=5, deadline=None)
+@given(key_rows, key_rows)
+def test_upsert_laws(spark, stored_rows, batch_rows):
+    from pyspark.sql import types as T
+    from skymesh.session import new_run_dir
+    from skymesh.sinks.store import read_facts, upsert_facts, write_facts
+    from skymesh.sources.catalog import Variable, fact_schema
+    schema = fact_schema([Variable(0, "pm10", "real"), Variable(1, "dust", "real")])
+    loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+    path = new_run_dir(spark, "t-law")
+    write_facts(spark.createDataFrame(_fact_rows(stored_rows), loose), path)
+    batch = spark.createDataFrame(_fact_rows(batch_rows), loose).drop("dust")
+    upsert_facts(spark, batch, path, schema)
+    first = sorted(tuple(r) for r in read_facts(spark, path, schema).select(*schema.names)
+                   .collect())
+    upsert_facts(spark, batch, path, schema)
+    again = sorted(tuple(r) for r in read_facts(spark, path, schema).select(*schema.names)
+                   .collect())
+    assert first == again
+    want = {(c, h, k): v for c, h, k, v in stored_rows}
+    want.update({(c, h, k): v for c, h, k, v in batch_rows})
+    assert len(first) == len(want)
