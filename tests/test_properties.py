@@ -100,11 +100,13 @@ def test_upsert_laws(spark, stored_rows, batch_rows):
     write_facts(spark.createDataFrame(_fact_rows(stored_rows), loose), path)
     batch = spark.createDataFrame(_fact_rows(batch_rows), loose).drop("dust")
     upsert_facts(spark, batch, path, schema)
-    first = sorted(tuple(r) for r in read_facts(spark, path, schema).select(*schema.names)
-                   .collect())
+    def rows():
+        got = [tuple(r) for r in read_facts(spark, path, schema).select(*schema.names).collect()]
+        return sorted(got, key=lambda r: [(v is None, 0 if v is None else v) for v in r])
+
+    first = rows()
     upsert_facts(spark, batch, path, schema)
-    again = sorted(tuple(r) for r in read_facts(spark, path, schema).select(*schema.names)
-                   .collect())
+    again = rows()
     assert first == again
     want = {(c, h, k): v for c, h, k, v in stored_rows}
     want.update({(c, h, k): v for c, h, k, v in batch_rows})
