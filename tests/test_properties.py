@@ -108,6 +108,17 @@ def test_upsert_laws(spark, stored_rows, batch_rows):
     upsert_facts(spark, batch, path, schema)
     again = rows()
     assert first == again
-    want = {(c, h, k): v for c, h, k, v in stored_rows}
-    want.update({(c, h, k): v for c, h, k, v in batch_rows})
-    assert len(first) == len(want)
+    import datetime as dt
+    stored = {(c, h, k): (v, 1.0) for c, h, k, v in stored_rows}
+    want = dict(stored)
+    for c, h, k, v in batch_rows:
+        want[(c, h, k)] = (v, stored[(c, h, k)][1] if (c, h, k) in stored else None)
+    got = {}
+    for r in first:
+        hour = int((r[3] - dt.datetime(2024, 6, 1, 0, 30)).total_seconds() // 3600)
+        got[(r[0], hour, r[6])] = (r[4], r[5])
+    assert set(got) == set(want)
+    for key, (pm10, dust) in want.items():
+        g_pm10, g_dust = got[key]
+        assert (g_pm10 is None) == (pm10 is None) and g_dust == dust
+        assert pm10 is None or abs(g_pm10 - pm10) < 1e-6
