@@ -97,3 +97,12 @@ def test_nearest_postal_cap_ties_and_missing_state(spark):
     assert pins[cell_of(3.0, 1.0)] == ("000099", 0.5)
     assert pins[cell_of(2.0, 2.5)] == (None, None)  # no state there
     assert pins[cell_of(2.0, 1.5)] == (None, None)  # nearest is 0.707 away
+
+
+def test_point_quarter_degree_outside_is_kept_by_half_degree_buffer(spark):
+    square = [ring((0.75, 1), (3, 1), (3, 3), (0.75, 3))]
+    g = grid_geo(spark, [(1, "S", "D", [square])])
+    point = cell_of(0.5, 2.0)
+    assert point not in kept(g)
+    assert point in {r.cell_id for r in g.buffered_mask(0.5).collect()}
+    assert labels(g)[point] == (None, None, None)
