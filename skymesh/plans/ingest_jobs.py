@@ -115,6 +115,7 @@ def run_load(spark: SparkSession, root: str, request: LoadRequest,
              cells: DataFrame | None = None) -> DataFrame:
     vars_ = source_variables(spark, root, request.source)
     raw = responses(spark, root, request.source)
+    report_mismatches(raw, vars_, request.source)
     cells = _masked_cells(spark, root, spec) if cells is None else cells
     return load_facts(raw, vars_, cells, request, run, spec)
 
@@ -144,15 +145,22 @@ def air_quality_forecast_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 
 
 def hourly_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed air-quality response as typed hourly rows, with data_type and landed_at."""
+    """Every landed air-quality response as typed hourly rows, with data_type and landed_at.
+
+    Responses whose arrays do not fit their axis yield nothing and are logged."""
     vars_ = source_variables(spark, root, AIR_QUALITY)
-    return flatten_responses(responses(spark, root, AIR_QUALITY), vars_)
+    raw = responses(spark, root, AIR_QUALITY)
+    report_mismatches(raw, vars_, AIR_QUALITY)
+    return flatten_responses(raw, vars_)
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The flattened weather rows of all landed responses as one frame."""
+    """The flattened weather rows of all landed responses as one frame; responses
+    whose arrays do not fit their axis yield nothing and are logged."""
     vars_ = source_variables(spark, root, WEATHER)
-    return flatten_responses(responses(spark, root, WEATHER), vars_, keep=("data_type",))
+    raw = responses(spark, root, WEATHER)
+    report_mismatches(raw, vars_, WEATHER)
+    return flatten_responses(raw, vars_, keep=("data_type",))
 
 
 def lineage_stamp(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
