@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ class ItemIndex:
         mean = sum(map(len, texts)) / len(texts)
         self.block = -(-len(items) // max_blocks) if len(items) > 8 * max_blocks else 8
         self.bounds = np.zeros((len(self.terms), -(-len(items) // self.block)), np.float32)
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
+        self.postings: list[dict[int, list]] = [{} for _ in range(self.bounds.shape[1])]
         for item, (count, text) in enumerate(zip(counts, texts)):
             weights = {}
             for w, n in count.items():
@@ -56,48 +57,24 @@ class ItemIndex:
                 weights[w] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
             total = sum(weights.values())
             for w, weight in weights.items():
-                self.postings[self.terms[w]].append((item, weight / total))
                 spot = self.terms[w], item // self.block
+                self.postings[spot[1]].setdefault(spot[0], []).append((item, weight / total))
                 self.bounds[spot] = max(self.bounds[spot], weight / total)
-        self.tops = self.bounds.max(axis=1).tolist()
 
-    def retrieve(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Items whose score for the distinct query ``terms`` reaches ``threshold``.
+    def retrieve(self, terms: np.ndarray, blocks: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """Items of ``blocks`` whose score for the distinct query ``terms`` reaches ``threshold``.
 
-        Block-max WAND: lists advance to the first item that could reach the
-        threshold, and past its whole block if the block's maxima cannot.
+        Block-max WAND's test decides what is scored: a block is skipped whole
+        unless the greatest shares of the query's terms in it add up to the threshold.
         """
         found = []
-        lists = [[self.postings[t][0][0], 0, t] for t in terms]
-        while lists:
-            lists.sort()
-            bound, pivot = 0.0, None
-            for item, _, term in lists:
-                bound += self.tops[term]
-                if bound >= threshold:
-                    pivot = item
-                    break
-            if pivot is None:
-                break
-            block = pivot // self.block
-            reached = [x for x in lists if x[0] <= pivot]
-            if sum(float(self.bounds[x[2], block]) for x in reached) < threshold:
-                later = min((x[0] for x in lists if x[0] > pivot), default=math.inf)
-                target = min((block + 1) * self.block, later)
-            else:
-                if lists[0][0] == pivot:
-                    score = sum(self.postings[x[2]][x[1]][1] for x in reached)
-                    if score >= threshold:
-                        found.append((pivot, score))
-                    target = pivot + 1
-                else:
-                    target = pivot
-            for x in reached:
-                own = self.postings[x[2]]
-                while x[1] < len(own) and own[x[1]][0] < target:
-                    x[1] += 1
-                x[0] = own[x[1]][0] if x[1] < len(own) else -1
-            lists = [x for x in lists if x[0] >= 0]
+        sums = self.bounds[np.ix_(terms, blocks)].sum(axis=0)
+        for block in blocks[sums >= threshold - 1e-4].tolist():
+            postings, scores = self.postings[block], defaultdict(float)
+            for term in terms[self.bounds[terms, block] > 0].tolist():
+                for item, share in postings[term]:
+                    scores[item] += share
+            found += [(item, score) for item, score in scores.items() if score >= threshold]
         return found
 
     def matches(self, text: str | None, threshold: float, overlap: float) -> dict[int, tuple]:
@@ -107,7 +84,7 @@ class ItemIndex:
         chunks are a passage, so each place for an item lies inside one.
         """
         words = words_of(text)
-        known = np.fromiter((self.terms.get(w, -1) for w in words), np.int64, len(words))
+        known = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(known >= 0)
         if not len(at):
             return {}
@@ -117,13 +94,13 @@ class ItemIndex:
         terms = spots % size
         sums = np.zeros((int(chunks[-1]) + 2, self.bounds.shape[1]), np.float32)
         sums[chunks] = np.add.reduceat(self.bounds[terms], starts, axis=0)
-        hopeful = np.flatnonzero(((sums[:-1] + sums[1:]) >= threshold - 1e-4).any(axis=1))
+        hopeful = sums[:-1] + sums[1:] >= threshold - 1e-4
         inside = dict(zip(chunks.tolist(), np.split(terms, starts[1:])))
         none = np.zeros(0, np.int64)
         best: dict[int, tuple] = {}
-        for chunk in hopeful.tolist():
-            query = np.union1d(inside.get(chunk, none), inside.get(chunk + 1, none)).tolist()
-            for item, score in self.retrieve(query, threshold):
+        for chunk in np.flatnonzero(hopeful.any(axis=1)).tolist():
+            query = np.union1d(inside.get(chunk, none), inside.get(chunk + 1, none))
+            for item, score in self.retrieve(query, np.flatnonzero(hopeful[chunk]), threshold):
                 passage = words[chunk * self.reach:(chunk + 2) * self.reach]
                 _, question, answer = self.items[item]
                 runs = shingles(passage)
@@ -136,7 +113,7 @@ class ItemIndex:
         return best
 
 
-def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float = 0.6,
+def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
                            overlap: float = 0.8, shard_items: int = 20_000, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` for contained items.
@@ -148,7 +125,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float =
     A missing question or answer is not checked; items without any word, and
     NULL or empty texts, match nothing.  Repeated rows give repeated results.
 
-    The index is broadcast in shards of at most ``shard_items`` items, with one
+    The index travels with the job, in shards of at most ``shard_items`` items, with one
     pass over the documents for each.
     """
     spark = docs.sparkSession
@@ -162,15 +139,14 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float =
             F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard)
         own = [tuple(r) for r in part.collect() if words_of(r.question) or words_of(r.answer)]
         own.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
-        found = texts.mapInArrow(_search(spark.sparkContext.broadcast(ItemIndex(own)), threshold, overlap), schema) \
+        found = texts.mapInArrow(_search(ItemIndex(own), threshold, overlap), schema) \
             if own else spark.createDataFrame([], schema)
         result = found if result is None else result.union(found)
     return result
 
 
-def _search(shared, threshold: float, overlap: float):
+def _search(index: ItemIndex, threshold: float, overlap: float):
     def work(batches):
-        index = shared.value
         for batch in slices(batches):
             found = defaultdict(list)
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
