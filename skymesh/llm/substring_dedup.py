@@ -51,30 +51,40 @@ def _anchors(batches, size):
              pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "anchor"])
 
 
-def _windows(batches, size):
+def _runs(batches, size):
+    """Neighbouring windows that share an anchor known from another document, with their hashes."""
     for batch in slices(batches):
-        spots, first, second = [], [], []
-        shared = batch.column("anchors")
-        for row, text in enumerate(batch.column("text").to_pylist()):
+        counts, starts, anchors, hashes, sizes = [], [], [], [], []
+        for text, shared in zip(batch.column("text").to_pylist(), batch.column("anchors")):
+            if not shared.is_valid:
+                counts.append(0)
+                continue
             words = word_hashes(text)
-            met = shared[row].values.to_numpy(False).view(np.uint64)
-            at = np.flatnonzero(np.isin(window_anchors(words, size), met))
-            spots.append(at)
-            first.append(rabin_karp(words, size, BASES[0])[at])
-            second.append(rabin_karp(words, size, BASES[1])[at] >> np.uint64(32))
+            own = window_anchors(words, size)
+            at = np.flatnonzero(np.isin(own, shared.values.to_numpy(False).view(np.uint64)))
+            first = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (own[at[1:]] != own[at[:-1]])])
+            counts.append(len(first))
+            starts.append(at[first])
+            anchors.append(own[at[first]])
+            hashes.append(rabin_karp(words, size, BASES[1])[at])
+            sizes.append(np.diff(np.append(first, len(at))))
+        if not starts:
+            continue
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         yield pa.RecordBatch.from_arrays(
-            [repeat_ids(batch.column("doc_id"), [len(x) for x in spots]),
-             pa.array(np.concatenate(spots), pa.int32()),
-             pa.array(np.concatenate(first).view(np.int64)),
-             pa.array(np.concatenate(second).astype(np.uint32).view(np.int32))],
-            ["doc_id", "at", "k1", "k2"])
+            [repeat_ids(batch.column("doc_id"), counts), pa.array(np.concatenate(starts), pa.int32()),
+             pa.array(np.concatenate(anchors).view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                      pa.array(np.concatenate(hashes).view(np.int64)))],
+            ["doc_id", "at", "anchor", "windows"])
 
 
-def removal_intervals(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Maximal word intervals ``[begin, end)`` that windows at ``starts`` cover."""
-    starts = np.unique(starts)
-    breaks = np.flatnonzero(np.diff(starts) > size) + 1
-    return [(int(run[0]), int(run[-1]) + size) for run in np.split(starts, breaks) if len(run)]
+def removal_intervals(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal intervals ``[begin, end)`` that the given intervals cover."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    breaks = np.flatnonzero(starts[1:] > reach[:-1])
+    return list(zip(starts[np.r_[0, breaks + 1]].tolist(), reach[np.r_[breaks, len(reach) - 1]].tolist()))
 
 
 def _cut(batches, size):
@@ -84,7 +94,8 @@ def _cut(batches, size):
             words = (text or b"").split()
             totals.append(len(words))
             if at.is_valid:
-                for begin, end in reversed(removal_intervals(at.values.to_numpy(False), size)):
+                starts, counts = (at.values.field(f).to_numpy(False) for f in ("at", "n"))
+                for begin, end in reversed(removal_intervals(starts, starts + counts + size - 1)):
                     del words[begin:end]
             kept.append(b" ".join(words))
             removed.append(totals[-1] - len(words))
@@ -105,22 +116,34 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     NULL texts have no words.  Rows with a NULL id lose nothing and count for no
     other document; rows that repeat an id lose the same words if their texts agree.
 
-    All windows are hashed.  To shuffle fewer rows, each document first files
-    its windows' anchors; a window whose anchor no second document has cannot
-    repeat, and only the others are counted by their own 96-bit hash.
+    All windows are hashed.  To shuffle fewer rows than windows, a document
+    first files the anchors of its windows; a window whose anchor no other
+    document has cannot repeat.  Neighbouring windows with the same shared anchor
+    form a run.  Whole runs are compared first, and single windows only where
+    different runs have one anchor.  Both ways 128 bits of hashes must agree.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
-    span = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    anchors = known.mapInArrow(lambda b: _anchors(b, size), "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(*span).where("first < last").select("anchor")
+    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(
+        lambda b: _anchors(b, size), "doc_id long, anchor long")
+    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").select("anchor"))
     met = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = known.join(met, "doc_id").mapInArrow(
-        lambda b: _windows(b, size), "doc_id long, at int, k1 long, k2 int").checkpoint()
-    repeated = windows.groupBy("k1", "k2").agg(*span).where("first < last").select("k1", "k2", "first")
-    found = (windows.join(repeated, ["k1", "k2"]).where("doc_id > first")
-             .groupBy("doc_id").agg(F.collect_list("at").alias("found")))
+    # The same shuffle of the texts serves this join and the last one.
+    runs = texts.join(met, "doc_id", "left").mapInArrow(
+        lambda b: _runs(b, size), "doc_id long, at int, anchor long, windows array<long>"
+    ).withColumn("run", F.xxhash64("windows"))
+    firsts = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"))
+    kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    judged = runs.join(firsts.join(kinds, "anchor"), ["anchor", "run"])
+    whole = judged.where("doc_id > first").select("doc_id", "at", F.size("windows").alias("n"))
+    single = (judged.where("doc_id = first AND kinds > 1")
+              .select("doc_id", "at", "anchor", F.posexplode("windows").alias("place", "window"))
+              .select("doc_id", (F.col("at") + F.col("place")).alias("at"), "anchor", "window"))
+    earliest = single.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
+    parts = (single.join(earliest, ["anchor", "window"]).where("doc_id > first")
+             .select("doc_id", "at", F.lit(1).alias("n")))
+    found = whole.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     return (texts.join(found, "doc_id", "left")
             .mapInArrow(lambda b: _cut(b, size), "doc_id long, kept binary, n_words long, n_removed long")
             .select("doc_id", F.col("kept").cast("string").alias("text"), "n_words", "n_removed"))
