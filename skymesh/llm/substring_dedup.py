@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,9 @@ from .batches import repeat_ids, slices
 
 #: Odd multipliers of the two rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+#: Shares of the documents in which frequent passages are compared first.
+SALTS = 16
+RUN = "doc_id long, at int, anchor long, windows array<long>"
 #: Words whose hash is compared to choose a window's anchor.
 ANCHOR_WORDS = 5
 
@@ -79,6 +84,35 @@ def _runs(batches, size):
             ["doc_id", "at", "anchor", "windows"])
 
 
+def _seen_before(batches):
+    """Split runs into parts that a smaller id of this partition has and parts that are new here.
+
+    Rows come in order of ``doc_id``.  What is remembered is one entry for each
+    distinct window of the partition, however many documents have it.
+    """
+    first: dict[int, int] = {}
+    for batch in batches:
+        found: list[tuple] = []
+        for key, at, anchor, windows in zip(*(c.to_pylist() for c in batch.columns)):
+            high = anchor << 64
+            old = [first.setdefault(high + w, key) != key for w in windows]
+            start = 0
+            for seen, part in groupby(old):
+                end = start + len(list(part))
+                found.append((key, at + start, anchor, windows[start:end], seen))
+                start = end
+        columns = list(zip(*found)) or [[]] * 5
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                         ["doc_id", "at", "anchor", "windows", "seen"])
+
+
+def _compared(runs: DataFrame, *keys) -> DataFrame:
+    """``runs`` with ``seen``, compared among the rows that have equal ``keys``."""
+    return (runs.select("doc_id", "at", "anchor", "windows").repartition(*keys)
+            .sortWithinPartitions("doc_id").mapInArrow(_seen_before, f"{RUN}, seen boolean"))
+
+
 def removal_intervals(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Maximal intervals ``[begin, end)`` that the given intervals cover."""
     order = np.argsort(starts, kind="stable")
@@ -117,10 +151,12 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     other document; rows that repeat an id lose the same words if their texts agree.
 
     All windows are hashed.  To shuffle fewer rows than windows, a document
-    first files the anchors of its windows; a window whose anchor no other
-    document has cannot repeat.  Neighbouring windows with the same shared anchor
-    form a run.  Whole runs are compared first, and single windows only where
-    different runs have one anchor.  Both ways 128 bits of hashes must agree.
+    first files the anchors of its windows, and Spark finds those of more than
+    one document; a window with any other anchor cannot repeat.  Neighbouring
+    windows with one shared anchor travel as a run and meet all equal windows,
+    first within a share of the documents and then, where they are still the
+    first, across the shares.  So a passage that very many documents have is
+    thinned out before it meets in one place.  128 bits of hashes must agree.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"))
@@ -130,20 +166,11 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
               .where("first < last").select("anchor"))
     met = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     # The same shuffle of the texts serves this join and the last one.
-    runs = texts.join(met, "doc_id", "left").mapInArrow(
-        lambda b: _runs(b, size), "doc_id long, at int, anchor long, windows array<long>"
-    ).withColumn("run", F.xxhash64("windows"))
-    firsts = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"))
-    kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    judged = runs.join(firsts.join(kinds, "anchor"), ["anchor", "run"])
-    whole = judged.where("doc_id > first").select("doc_id", "at", F.size("windows").alias("n"))
-    single = (judged.where("doc_id = first AND kinds > 1")
-              .select("doc_id", "at", "anchor", F.posexplode("windows").alias("place", "window"))
-              .select("doc_id", (F.col("at") + F.col("place")).alias("at"), "anchor", "window"))
-    earliest = single.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
-    parts = (single.join(earliest, ["anchor", "window"]).where("doc_id > first")
-             .select("doc_id", "at", F.lit(1).alias("n")))
-    found = whole.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+    runs = texts.join(met, "doc_id", "left").mapInArrow(lambda b: _runs(b, size), RUN)
+    near = _compared(runs, "anchor", F.pmod("doc_id", F.lit(SALTS)))
+    far = _compared(near.where("NOT seen"), "anchor")
+    found = (near.where("seen").union(far.where("seen")).select("doc_id", "at", F.size("windows").alias("n"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found")))
     return (texts.join(found, "doc_id", "left")
             .mapInArrow(lambda b: _cut(b, size), "doc_id long, kept binary, n_words long, n_removed long")
             .select("doc_id", F.col("kept").cast("string").alias("text"), "n_words", "n_removed"))
