@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .batches import repeat_ids, slices
-from .token_cache import TokenCache, tokenizer_json
+from .token_cache import TokenCache, piece_encoder, tokenizer_json
 
 #: Several white-space characters together, or one outside ASCII: where these
 #: are absent, a text can be cut before every space without changing a token.
@@ -77,9 +76,8 @@ def pack_documents(docs: DataFrame, longest: int = 1024, end_id: int = 0,
     closing = np.array([end_id], "<u4").tobytes()
 
     def work(batches):
-        encode = Tokenizer.from_str(definition.value).encode
         part, ranks = TaskContext.get().partitionId(), Counter()
-        cache = TokenCache(lambda p: np.array(encode(p, add_special_tokens=False).ids, "<u4").tobytes())
+        cache = TokenCache(piece_encoder(definition.value))
         for batch in slices(batches, limit=1 << 20):
             counts, starts, lengths, pieces, sums, totals, places = [], [], [], [], [], [], []
             for text in batch.column("text").to_pylist():

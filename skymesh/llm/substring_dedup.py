@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from .batches import repeat_ids, slices
 
 #: Odd multipliers of the two rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 #: Shares of the documents in which frequent passages are compared first.
-SALTS = 16
+SALTS = 8
+#: Compressed texts that are worked on at a time.
+PACKED_BYTES = 1 << 20
 RUN = "doc_id long, at int, anchor long, windows array<long>"
 #: Words whose hash is compared to choose a window's anchor.
 ANCHOR_WORDS = 5
@@ -48,6 +51,15 @@ def window_anchors(words: np.ndarray, size: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(short, size - ANCHOR_WORDS + 1).min(axis=1)
 
 
+def _compressed(batches):
+    """Texts are shuffled compressed; each is unpacked where it is used."""
+    pack = ZstdCompressor(level=3).compress
+    for batch in slices(batches):
+        texts = [pack(t or b"") for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())],
+                                         ["doc_id", "text"])
+
+
 def _anchors(batches, size):
     for batch in slices(batches):
         found = [np.unique(window_anchors(word_hashes(t), size)) for t in batch.column("text").to_pylist()]
@@ -58,13 +70,14 @@ def _anchors(batches, size):
 
 def _runs(batches, size):
     """Neighbouring windows that share an anchor known from another document, with their hashes."""
-    for batch in slices(batches):
+    unpack = ZstdDecompressor().decompress
+    for batch in slices(batches, limit=PACKED_BYTES):
         counts, starts, anchors, hashes, sizes = [], [], [], [], []
         for text, shared in zip(batch.column("text").to_pylist(), batch.column("anchors")):
             if not shared.is_valid:
                 counts.append(0)
                 continue
-            words = word_hashes(text)
+            words = word_hashes(unpack(text))
             own = window_anchors(words, size)
             at = np.flatnonzero(np.isin(own, shared.values.to_numpy(False).view(np.uint64)))
             first = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (own[at[1:]] != own[at[:-1]])])
@@ -122,10 +135,11 @@ def removal_intervals(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, i
 
 
 def _cut(batches, size):
-    for batch in slices(batches):
+    unpack = ZstdDecompressor().decompress
+    for batch in slices(batches, limit=PACKED_BYTES):
         kept, totals, removed = [], [], []
         for text, at in zip(batch.column("text").to_pylist(), batch.column("found")):
-            words = (text or b"").split()
+            words = unpack(text).split()
             totals.append(len(words))
             if at.is_valid:
                 starts, counts = (at.values.field(f).to_numpy(False) for f in ("at", "n"))
@@ -158,9 +172,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     first, across the shares.  So a passage that very many documents have is
     thinned out before it meets in one place.  128 bits of hashes must agree.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("binary").alias("text"))
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(
+    whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    texts = whole.mapInArrow(_compressed, "doc_id long, text binary")
+    anchors = whole.where("doc_id IS NOT NULL").mapInArrow(
         lambda b: _anchors(b, size), "doc_id long, anchor long")
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("anchor"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Mapping
 
+from tokenizers import Tokenizer
+
 
 def tokenizer_json(path: str | None, name: str) -> str:
     """The definition in ``path``, or in ``name`` of the folder that TOKENIZER_DIR names.
@@ -36,3 +39,24 @@ class TokenCache(dict):
             self.update(self.known)
         value = self[piece] = self.compute(piece)
         return value
+
+
+def piece_encoder(definition: str) -> Callable[[str], bytes]:
+    """Function from a piece of text to its token ids, four bytes each.
+
+    It runs the tokenizer's own steps: words and marks are encoded one by one and
+    remembered, so "word," costs nothing after "word" and ",".  Pieces with a
+    special string go through the tokenizer as a whole.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    normalizer, split, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    parts = TokenCache(lambda part: array("I", [t.id for t in model.tokenize(part)]).tobytes())
+
+    def encode(piece: str) -> bytes:
+        if any(special in piece for special in specials):
+            return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        text = normalizer.normalize_str(piece) if normalizer else piece
+        return b"".join([parts[part] for part, _ in split.pre_tokenize_str(text)])
+
+    return encode
