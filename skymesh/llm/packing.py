@@ -31,10 +31,15 @@ def text_ids(text: str, ids: TokenCache) -> bytes:
     if RARE_BLANKS.search(text):
         return ids.compute(text)
     parts, start, lead = [], 0, ""
+    line_end = ids["\n"]
+
+    def words(span: str) -> bytes:
+        first, *rest = span.split(" ")
+        return b"".join([ids[first], *map(ids.__getitem__, [" " + w for w in rest])])
+
     for run in chain(RUNS.finditer(text), [None]):
-        words = (lead + text[start:run.start() if run else None]).split(" ")
-        parts.append(ids[words[0]])
-        parts.extend(map(ids.__getitem__, [" " + w for w in words[1:]]))
+        span = lead + text[start:run.start() if run else None]
+        parts.append(line_end.join(map(words, span.split("\n"))))
         if run is None:
             break
         blanks, start = run.group(), run.end()

@@ -123,5 +123,8 @@ def keep_good_documents(docs: DataFrame, min_words: int = 10, max_repeated: int
     """The rows of ``docs`` that ``judge_documents`` would keep, with all their columns."""
     depleted = depleted_documents(docs, id_col=id_col, text_col=text_col, host_col=host_col, **limits)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return (text_measures(rows).where(~base_failure(min_words, max_repeated))
+    # A filter would be pushed below the steps of text_measures and repeat them inside
+    # one another; exploding one value for each passing row is not.
+    passed = F.explode(F.when(~base_failure(min_words, max_repeated), F.array(F.lit(True))))
+    return (text_measures(rows).select("row", "doc_id", passed.alias("passed"))
             .join(depleted, "doc_id", "left_anti").select("row.*"))

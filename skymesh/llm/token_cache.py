@@ -51,11 +51,20 @@ def piece_encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     normalizer, split, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    # A byte-level splitter writes a space as another letter; with it, plain words need no splitting.
+    lead = split.pre_tokenize_str(" a")[0][0][:-1]
+    keeps_space = lead != "" and normalizer is None
     parts = TokenCache(lambda part: array("I", [t.id for t in model.tokenize(part)]).tobytes())
 
     def encode(piece: str) -> bytes:
         if any(special in piece for special in specials):
             return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if keeps_space and piece[:1] == " " and piece.isascii():
+            word = piece[1:]
+            if word.isalpha():
+                return parts[lead + word]
+            if word[-1:] in (".", ",") and word[:-1].isalpha():
+                return parts[lead + word[:-1]] + parts[word[-1]]
         text = normalizer.normalize_str(piece) if normalizer else piece
         return b"".join([parts[part] for part, _ in split.pre_tokenize_str(text)])
 
