@@ -184,7 +184,7 @@ def mask_points(points: DataFrame, inside: DataFrame, outline: DataFrame,
 
 
 def nearest_neighbour(queries: DataFrame, candidates: DataFrame, value: str, cap: float,
-                      tile: float, per_task: int = 200_000, max_salts: int = 64) -> DataFrame:
+                      tile: float, per_task: int = 200_000) -> DataFrame:
     """For each query point the candidate with the smallest planar distance, kept
     when the distance is at most ``cap``: pid, ``value``, distance.  Equal
     distances go to the lowest ``value``.
@@ -203,8 +203,7 @@ def nearest_neighbour(queries: DataFrame, candidates: DataFrame, value: str, cap
              .select(value, F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
                      _cell("lon", tile).alias("tx"), _cell("lat", tile).alias("ty")))
     tiles = (spots.groupBy("tx", "ty").count()
-             .select("tx", "ty", F.least(F.lit(max_salts),
-                                         F.ceil(F.col("count") / F.lit(per_task))).cast("int")
+             .select("tx", "ty", F.ceil(F.col("count") / F.lit(per_task)).cast("int")
                      .alias("salts")))
     salted = (spots.join(F.broadcast(tiles), ["tx", "ty"])
               .withColumn("salt", F.pmod(F.xxhash64("c_lat", "c_lon"), F.col("salts")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skymesh.operators import geo
 from skymesh.operators.grid import (DEFAULT_GRID, CELLS_PER_REQUEST, GridSpec, grid_generate,
                                     keep_ids, request_batches, summarize)
-from skymesh.session import new_run_dir, work_root
+from skymesh.session import work_root
 from skymesh.sources.boundaries import polygon_names, ring_edges
 from skymesh.sources.catalog import AIR_QUALITY
 from skymesh.sources.extracts import read_extracts
@@ -77,22 +77,16 @@ class Geography:
                                      POSTAL_TILE_DEG)
 
 
-# Grid location tables already written in this process, by application, folder and grid.
-_WRITTEN_LOCATIONS: dict[tuple, str] = {}
-
-
 @dataclass
 class GridGeography:
     """A grid over one data folder's boundaries: labels, mask and dimension.
 
-    The per-cell results (labels, mask flag, nearest pincode) are computed in
-    one pass and written once per session to the shared work folder; every
-    later job over the same folder and grid reads that table instead of
-    repeating the spatial joins.  ``reuse=False`` always recomputes.
+    Each instance computes from the tables as they are; a run makes one and
+    passes its results on.  Only the containment test, a row for each cell at most, is
+    kept for the instance, and the mask never touches the postal points.
     """
     geo_: Geography
     spec: GridSpec = DEFAULT_GRID
-    reuse: bool = True
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -102,51 +96,26 @@ class GridGeography:
     def points(self) -> DataFrame:
         return geo.as_points(self.grid, "cell_id", "lon", "lat")
 
-    def _computed(self) -> DataFrame:
-        """cell_id, lat, lon, polygon_id, state, district, kept, pincode, distance."""
-        g = self.geo_
-        inside = geo.containment(self.points, g.edges, small_edges=g.small_edges)
-        labels = (self.grid.join(inside.select(F.col("pid").alias("cell_id"), "polygon_id"),
-                                 "cell_id", "left")
-                  .join(g.names, "polygon_id", "left"))
-        kept = geo.mask_points(self.points, inside, g.outline, small_outline=g.small_edges)
-        near = g.pincodes(labels.select(F.col("cell_id").alias("pid"), F.col("lon").alias("px"),
-                                        F.col("lat").alias("py"), "state"))
-        return (labels.join(kept.select(F.col("pid").alias("cell_id"), F.lit(True).alias("kept")),
-                            "cell_id", "left")
-                .join(near.withColumnRenamed("pid", "cell_id"), "cell_id", "left")
-                .select("cell_id", "lat", "lon", "polygon_id", "state", "district",
-                        F.coalesce("kept", F.lit(False)).alias("kept"), "pincode", "distance"))
-
-    def computed_kept_ids(self) -> DataFrame:
-        """cell_id of masked cells, computed directly (no postal search)."""
-        g = self.geo_
-        inside = geo.containment(self.points, g.edges, small_edges=g.small_edges)
-        return geo.mask_points(self.points, inside, g.outline,
-                               small_outline=g.small_edges).select(F.col("pid").alias("cell_id"))
-
     @cached_property
-    def locations(self) -> DataFrame:
-        spark = self.geo_.spark
-        if not self.reuse:
-            return self._computed()
-        key = (spark.sparkContext.applicationId, self.geo_.root, self.spec)
-        path = _WRITTEN_LOCATIONS.get(key)
-        if path is None:
-            path = new_run_dir(spark, "grid-locations")
-            self._computed().write.parquet(path)
-            _WRITTEN_LOCATIONS[key] = path
-        return spark.read.parquet(path)
+    def inside(self) -> DataFrame:
+        """The polygon, if any, that contains each point."""
+        work_root(self.geo_.spark)
+        return geo.containment(self.points, self.geo_.edges, small_edges=self.geo_.small_edges).checkpoint()
 
     @cached_property
     def labels(self) -> DataFrame:
         """Every grid cell: cell_id, lat, lon, polygon_id, state, district."""
-        return self.locations.select("cell_id", "lat", "lon", "polygon_id", "state", "district")
+        found = self.inside.select(F.col("pid").alias("cell_id"), "polygon_id")
+        return (self.grid.join(found, "cell_id", "left").join(self.geo_.names, "polygon_id", "left")
+                .select("cell_id", "lat", "lon", "polygon_id", "state", "district"))
 
     @cached_property
     def mask(self) -> DataFrame:
         """Grid cells inside the country: cell_id, lat, lon."""
-        return self.locations.where(F.col("kept")).select("cell_id", "lat", "lon")
+        kept = geo.mask_points(self.points, self.inside, self.geo_.outline,
+                               small_outline=self.geo_.small_edges)
+        return self.grid.join(kept.select(F.col("pid").alias("cell_id")), "cell_id", "left_semi").select(
+            "cell_id", "lat", "lon")
 
     @cached_property
     def kept_ids(self) -> DataFrame:
@@ -155,7 +124,7 @@ class GridGeography:
     def buffered_mask(self, buffer: float) -> DataFrame:
         if buffer <= 0:
             return self.mask
-        outside = self.locations.where(~F.col("kept")).select(
+        outside = self.grid.join(self.kept_ids, "cell_id", "left_anti").select(
             F.col("cell_id").alias("pid"), F.col("lon").alias("px"), F.col("lat").alias("py"))
         near = geo.points_near_segments(outside, self.geo_.outline, buffer,
                                         small_segments=self.geo_.small_edges)
@@ -165,12 +134,15 @@ class GridGeography:
     @cached_property
     def pincodes(self) -> DataFrame:
         """Every grid cell: cell_id, pincode, distance (NULL without a state or a point in reach)."""
-        return self.locations.select("cell_id", "pincode", "distance")
+        near = self.geo_.pincodes(self.labels.select(
+            F.col("cell_id").alias("pid"), F.col("lon").alias("px"), F.col("lat").alias("py"), "state"))
+        return self.grid.select("cell_id").join(near.withColumnRenamed("pid", "cell_id"), "cell_id", "left")
 
     @cached_property
     def dimension(self) -> DataFrame:
         """The location dimension: one row per masked cell, eight columns."""
-        return shape_dimension(self.locations.where(F.col("kept")), self.spec.res)
+        cells = self.labels.join(self.kept_ids, "cell_id", "left_semi").join(self.pincodes, "cell_id", "left")
+        return shape_dimension(cells, self.spec.res)
 
 
 def shape_dimension(cells: DataFrame, res: float) -> DataFrame:
@@ -247,7 +219,7 @@ def mask_coverage(spark: SparkSession, root: str, resolutions=(1.0, 0.5, 0.25),
     for res in resolutions:
         spec = box.with_res(res)
         grid_geo = GridGeography(geography, spec)
-        ids = grid_geo.kept_ids if spec == DEFAULT_GRID else grid_geo.computed_kept_ids()
+        ids = grid_geo.kept_ids
         kept = ids.agg(F.count("*").alias("kept_cells"))
         parts.append(kept.select(F.lit(float(res)).alias("res"),
                                  F.lit(spec.n_cells).cast("long").alias("box_cells"),

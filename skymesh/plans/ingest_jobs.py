@@ -60,22 +60,28 @@ def forecast_request(source: str, as_of=DEFAULT_AS_OF, days: int | None = None)
     return LoadRequest(source, FORECAST, window, issued_by)
 
 
-# Variable lists already read in this process, by application, folder and source.
-_VARIABLES: dict[tuple, list[Variable]] = {}
-
-
 def source_variables(spark: SparkSession, root: str, source: str) -> list[Variable]:
-    """The variable list of ``source`` in the folder's catalog, read once per session."""
-    key = (spark.sparkContext.applicationId, root, source)
-    if key not in _VARIABLES:
-        _VARIABLES[key] = variables(read_table(spark, root, "variable_catalog"), source)
-    return list(_VARIABLES[key])
+    """The variable list of ``source`` in the folder's catalog."""
+    return variables(read_table(spark, root, "variable_catalog"), source)
 
 
 def responses(spark: SparkSession, root: str, source: str) -> DataFrame:
     return read_table(spark, root, RESPONSE_TABLES[source])
 
 
+def window_bounds(request: LoadRequest) -> tuple[int, int]:
+    return (local_midnight_epoch(request.window.start),
+            local_midnight_epoch(request.window.end + dt.timedelta(days=1)))
+
+
+def requested_responses(raw: DataFrame, request: LoadRequest) -> DataFrame:
+    """Responses of the request's data type that meet its window and had landed by then."""
+    picked = raw.where((F.col("data_type") == request.data_type) & overlaps_window(*window_bounds(request)))
+    if request.landed_before is not None:
+        picked = picked.where(F.col("landed_at") < instant(request.landed_before))
+    return picked
+
+
 def load_facts(raw: DataFrame, vars_: list[Variable], cells: DataFrame, request: LoadRequest,
                run: RunContext, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Stamped fact rows of one source, data type and window, for the given cells.
@@ -83,12 +89,8 @@ def load_facts(raw: DataFrame, vars_: list[Variable], cells: DataFrame, request:
     Filters on data type, landing time and the response's time axis reach the
     Parquet scan, and only responses meeting the window are exploded.
     """
-    lo = local_midnight_epoch(request.window.start)
-    hi = local_midnight_epoch(request.window.end + dt.timedelta(days=1))
-    picked = raw.where((F.col("data_type") == request.data_type) & overlaps_window(lo, hi))
-    if request.landed_before is not None:
-        picked = picked.where(F.col("landed_at") < instant(request.landed_before))
-    picked = semi_join_cells(picked, cells, spec)
+    lo, hi = window_bounds(request)
+    picked = semi_join_cells(requested_responses(raw, request), cells, spec)
     rows = flatten_responses(picked, vars_, keep=("landed_at", "start_s"))
     rows = rows.where((F.col("valid_time") >= instant(lo)) & (F.col("valid_time") < instant(hi)))
     facts = latest_response_rows(rows)
@@ -115,7 +117,7 @@ def run_load(spark: SparkSession, root: str, request: LoadRequest,
              cells: DataFrame | None = None) -> DataFrame:
     vars_ = source_variables(spark, root, request.source)
     raw = responses(spark, root, request.source)
-    report_mismatches(raw, vars_, request.source)
+    report_mismatches(requested_responses(raw, request), vars_, request.source)
     cells = _masked_cells(spark, root, spec) if cells is None else cells
     return load_facts(raw, vars_, cells, request, run, spec)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -20,12 +21,13 @@ from skymesh.functions.periods import FIRST_AVAILABLE, month_chunks, trailing_wi
 from skymesh.functions.timefns import as_date, local_date
 from skymesh.operators import quality
 from skymesh.operators.grid import CELLS_PER_REQUEST, DEFAULT_GRID, GridSpec
+from skymesh.operators.joins import bounded_by_grid
 from skymesh.operators.lineage import RunContext
 from skymesh.plans.extract_jobs import HISTORICAL_RANGE, done_chunks, pending_chunks
 from skymesh.plans.geo_jobs import Geography, GridGeography
 from skymesh.plans.ingest_jobs import (DEFAULT_AS_OF, DEFAULT_RUN, LoadRequest, forecast_request,
-                                       history_request, load_facts, report_mismatches, responses,
-                                       source_variables)
+                                       history_request, load_facts, report_mismatches,
+                                       requested_responses, responses, source_variables)
 from skymesh.session import new_run_dir, work_root
 from skymesh.sinks.csv import read_csv, write_csv_replacing
 from skymesh.sinks.runlog import RunEntry, append_run_log
@@ -33,6 +35,8 @@ from skymesh.sinks.store import store_dimension, table_exists, upsert_facts
 from skymesh.sources.catalog import AIR_QUALITY, SOURCES, WEATHER, fact_schema
 from skymesh.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -93,7 +97,6 @@ def check_batch(batch: DataFrame, source: str, dimension: DataFrame,
 
     Row-level checks and the count share one scan; duplicate keys take one
     aggregation, run only when the batch has rows."""
-    from skymesh.operators.joins import bounded_by_grid
     counts = quality.violation_summary(batch, quality.RULES[source],
                                        bounded_by_grid(dimension, spec))
     n = counts.pop("rows")
@@ -113,6 +116,7 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
     vars_ = source_variables(spark, root, request.source)
     raw = responses(spark, root, request.source)
     window_end = request.window.end if request.data_type == "historical" else None
+    report_mismatches(requested_responses(raw, request), vars_, request.source)
     # The batch is checked several times and then written: checkpoint it once.
     batch = load_facts(raw, vars_, cells, request, run, spec).checkpoint()
     n, failed = check_batch(batch, request.source, dimension, spec)
@@ -127,6 +131,19 @@ def load_batch(spark: SparkSession, root: str, store: Store, request: LoadReques
                    "success", None, started, _now())
 
 
+def load_or_skip(spark: SparkSession, root: str, store: Store, request: LoadRequest,
+                 *args) -> Outcome:
+    """``load_batch``, or a skipped outcome with the error if the source cannot be loaded."""
+    started = _now()
+    try:
+        return load_batch(spark, root, store, request, *args)
+    except Exception as exc:
+        log.warning("skipped %s %s: %s", request.source, request.data_type, exc)
+        window_end = request.window.end if request.data_type == "historical" else None
+        return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
+                       "skipped", str(exc), started, _now())
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     return spark.createDataFrame(
         [(o.source, o.phase, o.window_start, o.window_end, int(o.rows_written), o.status)
@@ -141,26 +158,23 @@ def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_
     into its fact table, one run-log row per source and phase."""
     work_root(spark)  # batches are checkpointed under the shared work folder
     geography = GridGeography(Geography(spark, root), spec)
-    cells = geography.mask.select("cell_id")
-    dimension = geography.dimension if dimension is None else dimension
+    cells = geography.mask.select("cell_id").checkpoint()
+    dimension = geography.dimension.checkpoint() if dimension is None else dimension
     window = trailing_window(as_of)
     requests = [history_request(s, window.start, window.end) for s in SOURCES]
     requests += [forecast_request(WEATHER, as_of, weather_days),
                  forecast_request(AIR_QUALITY, as_of, air_days)]
-    for source in SOURCES:
-        report_mismatches(responses(spark, root, source), source_variables(spark, root, source),
-                          source)
     outcomes = []
     # The two sources of a phase write different tables, so their jobs run side by
     # side; every history batch finishes before any forecast batch starts.
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
         for phase in (requests[:len(SOURCES)], requests[len(SOURCES):]):
-            outcomes += list(pool.map(
-                lambda r: load_batch(spark, root, store, r, run, cells, dimension, spec), phase))
-    append_run_log(spark, [RunEntry(o.source, o.phase, o.window_start, o.window_end,
-                                    o.rows_written, o.status, o.error, o.started_at,
-                                    o.finished_at or _now()) for o in outcomes],
-                   store.run_log, run.insertion_id, command)
+            for o in pool.map(lambda r: load_or_skip(spark, root, store, r, run, cells, dimension, spec), phase):
+                append_run_log(spark, [RunEntry(o.source, o.phase, o.window_start, o.window_end,
+                                                o.rows_written, o.status, o.error, o.started_at,
+                                                o.finished_at or _now())],
+                               store.run_log, run.insertion_id, command)
+                outcomes.append(o)
     return outcomes
 
 
@@ -362,9 +376,10 @@ BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.IntegerType()),
                              T.StructField("signature", T.StringType())])
 
 
-def backfill_signature(spec: GridSpec, batch_size: int, variable_names: list[str]) -> str:
-    """Identity of a backfill layout: box, resolution, batch size and variable list."""
-    text = "|".join([repr(spec), str(batch_size), ",".join(variable_names)])
+def backfill_signature(spec: GridSpec, batch_size: int, variable_names: list[str],
+                       start: dt.date, end: dt.date) -> str:
+    """Identity of a backfill: box, resolution, batch size, variable list and window."""
+    text = "|".join([repr(spec), str(batch_size), ",".join(variable_names), f"{start} {end}"])
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -372,13 +387,16 @@ def run_backfill(spark: SparkSession, root: str, out: str, start=dt.date(2024, 1
                  end=dt.date(2024, 12, 31), batch_size: int = CELLS_PER_REQUEST,
                  spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Bulk weather history for the masked grid as one Parquet partition per cell
-    batch, resumable: batches recorded done with the same layout are skipped."""
+    batch, resumable: batches recorded done with the same settings are skipped.
+
+    Each window, grid, batch size and variable list has an output folder of its
+    own, so that none replaces or doubles another's rows."""
     from skymesh.operators.grid import request_batches
     work_root(spark)
     geography = GridGeography(Geography(spark, root), spec)
     batches = request_batches(geography.mask, batch_size)
     vars_ = source_variables(spark, root, WEATHER)
-    signature = backfill_signature(spec, batch_size, [v.name for v in vars_])
+    signature = backfill_signature(spec, batch_size, [v.name for v in vars_], as_date(start), as_date(end))
     done_path = f"{out}/_done"
     todo = batches
     if table_exists(spark, done_path):
@@ -389,9 +407,9 @@ def run_backfill(spark: SparkSession, root: str, out: str, start=dt.date(2024, 1
     facts = load_facts(responses(spark, root, WEATHER), vars_, todo.select("cell_id"),
                        history_request(WEATHER, start, end), DEFAULT_RUN, spec)
     rows = facts.drop("data_type", "pipeline_run_id", "insertion_id", "inserted_at").join(
-        todo.select("cell_id", "batch_id"), "cell_id")
-    path = f"{out}/weather"
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        bounded_by_grid(todo.select("cell_id", "batch_id"), spec), "cell_id")
+    path = f"{out}/weather-{signature}"
+    (rows.repartition("batch_id", F.pmod("cell_id", F.lit(8))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
     per_batch = todo.groupBy("batch_id").agg(F.count("*").cast("int").alias("n_cells"))
     if table_exists(spark, path):

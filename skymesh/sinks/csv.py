@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skymesh.session import new_run_dir
 from skymesh.sources.extracts import CSV_TIMESTAMP_FORMAT
+from skymesh.sinks.replace import replace_output
 
 _OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT, "nanValue": "NaN",
-            "nullValue": "", "emptyValue": '""'}
+            "nullValue": "", "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -17,13 +18,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv_replacing(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header at ``path``, replacing earlier output.
-
-    The new output is written in full to a staging folder first; the old one
-    is replaced only from that complete copy.
-    """
-    spark = df.sparkSession
-    staged_path = new_run_dir(spark, "csv-staging")
-    df.write.options(**_OPTIONS).csv(staged_path)
-    staged = read_csv(spark, staged_path, df.schema)
-    staged.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as CSV with a header at ``path``, replacing earlier output once it is complete."""
+    replace_output(df.sparkSession, path, lambda fresh: df.write.options(**_OPTIONS).csv(fresh))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymesh.sinks.store import table_exists
+
 log = logging.getLogger(__name__)
 
 # Errors are stored cut to this many characters.
@@ -51,10 +53,9 @@ def append_run_log(spark: SparkSession, entries: list[RunEntry], path: str,
     log is reported and swallowed so that it does not fail the run.  Returns
     the appended rows, or None when logging failed."""
     try:
-        try:
+        top = None  # only a log that does not exist yet starts at 1
+        if table_exists(spark, path, RUN_LOG_SCHEMA):
             top = spark.read.schema(RUN_LOG_SCHEMA).parquet(path).agg(F.max("run_id")).first()[0]
-        except Exception:
-            top = None
         base = int(top or 0)
         rows = [(base + i + 1, insertion_id, command, e.source, e.phase, e.window_start,
                  e.window_end, int(e.rows_written), e.status,

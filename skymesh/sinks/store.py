@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from skymesh.functions.timefns import utc_month
 from skymesh.operators.dedup import keep_latest
 from skymesh.operators.quality import duplicate_keys, has_rows
+from skymesh.sinks.replace import replace_output
 from skymesh.session import new_run_dir
 from skymesh.sources.catalog import FACT_KEY
 
@@ -120,8 +121,7 @@ def accumulate_dataset(spark: SparkSession, new: DataFrame, path: str,
     key (greatest inserted_at, then insertion_id, then values; a full tie goes
     to the new row), and rewrite the dataset sorted by cell_id then valid_time.
 
-    The merged dataset is written to a staging folder first and only then
-    replaces the old one.  Returns the total row count after the merge.
+    The merged dataset is written once, beside the old one, and then takes its place.  Returns the total row count after the merge.
     """
     columns = new.columns
     incoming = new.withColumn("_is_new", F.lit(True))
@@ -133,12 +133,7 @@ def accumulate_dataset(spark: SparkSession, new: DataFrame, path: str,
     latest = keep_latest(rows, list(key), ["inserted_at", "insertion_id"]).drop("_is_new")
     ordered = (latest.repartitionByRange("cell_id", "valid_time")
                .sortWithinPartitions("cell_id", "valid_time", F.col("data_type").asc_nulls_last()))
-    staged_path = new_run_dir(spark, "dataset-staging")
-    ordered.write.parquet(staged_path)
-    staged = spark.read.schema(new.schema).parquet(staged_path)
-    (staged.repartitionByRange("cell_id", "valid_time")
-     .sortWithinPartitions("cell_id", "valid_time", F.col("data_type").asc_nulls_last())
-     .write.mode("overwrite").parquet(path))
+    replace_output(spark, path, lambda fresh: ordered.write.parquet(fresh))
     return spark.read.parquet(path).count()
 
 
@@ -171,9 +166,7 @@ def store_dimension(spark: SparkSession, new: DataFrame, grid: DataFrame, res: f
         if has_rows(shifted):
             raise GridMismatchError("the stored dimension uses another grid; cell ids differ")
         merged = upsert_dimension(stored, new)
-        staged_path = new_run_dir(spark, "dimension-staging")
-        merged.write.parquet(staged_path)
-        spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
+        replace_output(spark, path, lambda fresh: merged.write.parquet(fresh))
     else:
         new.write.parquet(path)
     return spark.read.parquet(path).count()

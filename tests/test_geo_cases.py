@@ -18,7 +18,7 @@ def cell_of(lon, lat):
 
 def grid_geo(spark, polygons, postal=()):
     folder = write_folder(spark, tempfile.mkdtemp(prefix="geo-"), polygons, postal)
-    return GridGeography(Geography(spark, folder), BOX, reuse=False)
+    return GridGeography(Geography(spark, folder), BOX)
 
 
 def kept(g):

@@ -14,7 +14,7 @@ def plan_text(df) -> str:
 
 
 def test_spatial_joins_have_no_nested_loops(spark, small_root):
-    geography = geo_jobs.GridGeography(geo_jobs.Geography(spark, small_root), reuse=False)
+    geography = geo_jobs.GridGeography(geo_jobs.Geography(spark, small_root))
     for df in (geography.labels, geography.mask, geography.pincodes,
                geography.buffered_mask(0.5)):
         text = plan_text(df)
@@ -44,6 +44,8 @@ def test_dimension_is_broadcast_to_the_facts(spark, small_root):
     from skymesh.plans import analytics_jobs
     text = plan_text(analytics_jobs.district_daily_air_quality(spark, small_root))
     assert "BroadcastHashJoin" in text
-    # The dimension comes from one pruned scan of the grid-location table.
-    scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert "ReadSchema: struct<cell_id:int,state:string,district:string,kept:boolean>" in scans
+
+
+def test_mask_does_not_read_postal_points(spark, small_root):
+    from skymesh.plans import geo_jobs
+    assert "postal_points" not in plan_text(geo_jobs.region_mask(spark, small_root))
