@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +13,11 @@ from .batches import repeat_ids, slices
 
 #: Odd multipliers of the two rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-#: Shares of the documents in which frequent passages are compared first.
-SALTS = 8
+#: Runs that a task remembers to recognise them in its later documents.
+REMEMBERED = 300_000
 #: Compressed texts that are worked on at a time.
 PACKED_BYTES = 1 << 20
-RUN = "doc_id long, at int, anchor long, windows array<long>"
+FOUND = "doc_id long, at int, n int"
 #: Words whose hash is compared to choose a window's anchor.
 ANCHOR_WORDS = 5
 
@@ -47,8 +45,12 @@ def window_anchors(words: np.ndarray, size: int) -> np.ndarray:
     """
     if len(words) < size:
         return np.zeros(0, np.uint64)
-    short = rabin_karp(words, ANCHOR_WORDS, BASES[0])
-    return np.lib.stride_tricks.sliding_window_view(short, size - ANCHOR_WORDS + 1).min(axis=1)
+    least, width = rabin_karp(words, ANCHOR_WORDS, BASES[0]), 1
+    while width < size - ANCHOR_WORDS + 1:
+        step = min(width, size - ANCHOR_WORDS + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
 
 
 def _compressed(batches):
@@ -68,62 +70,65 @@ def _anchors(batches, size):
              pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "anchor"])
 
 
+def _rows(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())],
+                                      list(kinds))
+
+
 def _runs(batches, size):
-    """Neighbouring windows that share an anchor known from another document, with their hashes."""
+    """Windows whose anchor another document has, as runs of neighbours that meet in one place.
+
+    That place is the anchor, and the run holds the hashes of its windows.  The
+    windows of a frequent anchor are spread: each one's place is its own hash,
+    and the run holds the anchor.  Rows come in order of ``doc_id``, so a run
+    that this task knows from a smaller id is settled here and holds nothing.
+    """
     unpack = ZstdDecompressor().decompress
+    first: dict[tuple, int] = {}
     for batch in slices(batches, limit=PACKED_BYTES):
-        counts, starts, anchors, hashes, sizes = [], [], [], [], []
-        for text, shared in zip(batch.column("text").to_pylist(), batch.column("anchors")):
+        rows = []
+        ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+        for key, text, shared, frequent in zip(ids, texts, batch.column("anchors"), batch.column("frequent")):
             if not shared.is_valid:
-                counts.append(0)
                 continue
+            if len(first) > REMEMBERED:
+                first.clear()
             words = word_hashes(unpack(text))
-            own = window_anchors(words, size)
-            at = np.flatnonzero(np.isin(own, shared.values.to_numpy(False).view(np.uint64)))
-            first = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (own[at[1:]] != own[at[:-1]])])
-            counts.append(len(first))
-            starts.append(at[first])
-            anchors.append(own[at[first]])
-            hashes.append(rabin_karp(words, size, BASES[1])[at])
-            sizes.append(np.diff(np.append(first, len(at))))
-        if not starts:
-            continue
-        ends = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-        yield pa.RecordBatch.from_arrays(
-            [repeat_ids(batch.column("doc_id"), counts), pa.array(np.concatenate(starts), pa.int32()),
-             pa.array(np.concatenate(anchors).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                      pa.array(np.concatenate(hashes).view(np.int64)))],
-            ["doc_id", "at", "anchor", "windows"])
+            own = window_anchors(words, size).view(np.int64)
+            at = np.flatnonzero(np.isin(own, shared.values.to_numpy(False)))
+            places, held = own[at], rabin_karp(words, size, BASES[1]).view(np.int64)[at]
+            if len(frequent.values):
+                spread = np.isin(places, frequent.values.to_numpy(False))
+                places, held = np.where(spread, held, places), np.where(spread, places, held)
+            starts = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (places[1:] != places[:-1])])
+            ends, held = np.append(starts[1:], len(at)).tolist(), held.tobytes()
+            for start, end, begin, place in zip(starts.tolist(), ends, at[starts].tolist(),
+                                                places[starts].tolist()):
+                run = held[8 * start:8 * end]
+                if first.setdefault((place, run), key) != key:
+                    place, run = key, None
+                rows.append((key, begin, end - start, place, run))
+        yield _rows(rows, doc_id=pa.int64(), at=pa.int32(), n=pa.int32(), place=pa.int64(), run=pa.binary())
 
 
 def _seen_before(batches):
-    """Split runs into parts that a smaller id of this partition has and parts that are new here.
+    """Runs, or single windows of them, that a smaller id has.
 
-    Rows come in order of ``doc_id``.  What is remembered is one entry for each
-    distinct window of the partition, however many documents have it.
+    Rows come in order of ``place`` and ``doc_id``; only one place is remembered at a time.
     """
-    first: dict[int, int] = {}
+    current, first = None, {}
     for batch in batches:
-        found: list[tuple] = []
-        for key, at, anchor, windows in zip(*(c.to_pylist() for c in batch.columns)):
-            high = anchor << 64
-            old = [first.setdefault(high + w, key) != key for w in windows]
-            start = 0
-            for seen, part in groupby(old):
-                end = start + len(list(part))
-                found.append((key, at + start, anchor, windows[start:end], seen))
-                start = end
-        columns = list(zip(*found)) or [[]] * 5
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.bool_()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                         ["doc_id", "at", "anchor", "windows", "seen"])
-
-
-def _compared(runs: DataFrame, *keys) -> DataFrame:
-    """``runs`` with ``seen``, compared among the rows that have equal ``keys``."""
-    return (runs.select("doc_id", "at", "anchor", "windows").repartition(*keys)
-            .sortWithinPartitions("doc_id").mapInArrow(_seen_before, f"{RUN}, seen boolean"))
+        found = []
+        for key, at, n, place, run in zip(*(c.to_pylist() for c in batch.columns)):
+            if place != current:
+                current, first = place, {}
+            if run is None or first.setdefault(run, key) != key:
+                found.append((key, at, n))
+            else:
+                found += [(key, at + i, 1) for i, window in enumerate(memoryview(run).cast("q"))
+                          if first.setdefault(window, key) != key]
+        yield _rows(found, doc_id=pa.int64(), at=pa.int32(), n=pa.int32())
 
 
 def removal_intervals(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -153,7 +158,7 @@ def _cut(batches, size):
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
+                           text_col: str = "text", frequent: int = 1000) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)``: documents without passages seen earlier.
 
     A window is ``size`` consecutive words.  If a document with a smaller id has
@@ -167,23 +172,27 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     All windows are hashed.  To shuffle fewer rows than windows, a document
     first files the anchors of its windows, and Spark finds those of more than
     one document; a window with any other anchor cannot repeat.  Neighbouring
-    windows with one shared anchor travel as a run and meet all equal windows,
-    first within a share of the documents and then, where they are still the
-    first, across the shares.  So a passage that very many documents have is
-    thinned out before it meets in one place.  128 bits of hashes must agree.
+    windows with one shared anchor travel as a run and meet all equal windows.
+    Each task sends a run that several of its documents have only once, and the
+    windows of anchors with over ``frequent`` documents are spread by their own hashes, so a passage
+    that very many documents have gathers in no single place.  128 bits of
+    hashes must agree.
     """
     whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     texts = whole.mapInArrow(_compressed, "doc_id long, text binary")
     anchors = whole.where("doc_id IS NOT NULL").mapInArrow(
         lambda b: _anchors(b, size), "doc_id long, anchor long")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("anchor"))
-    met = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = (anchors.groupBy("anchor")
+              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+              .where("first < last")
+              .select("anchor", F.when(F.col("n") > frequent, F.col("anchor")).alias("frequent")))
+    met = (anchors.join(shared, "anchor").groupBy("doc_id")
+           .agg(F.collect_set("anchor").alias("anchors"), F.collect_set("frequent").alias("frequent")))
     # The same shuffle of the texts serves this join and the last one.
-    runs = texts.join(met, "doc_id", "left").mapInArrow(lambda b: _runs(b, size), RUN)
-    near = _compared(runs, "anchor", F.pmod("doc_id", F.lit(SALTS)))
-    far = _compared(near.where("NOT seen"), "anchor")
-    found = (near.where("seen").union(far.where("seen")).select("doc_id", "at", F.size("windows").alias("n"))
+    runs = (texts.join(met, "doc_id", "left").sortWithinPartitions("doc_id")
+            .mapInArrow(lambda b: _runs(b, size), f"{FOUND}, place long, run binary"))
+    found = (runs.repartition("place").sortWithinPartitions("place", "doc_id")
+             .mapInArrow(_seen_before, FOUND)
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found")))
     return (texts.join(found, "doc_id", "left")
             .mapInArrow(lambda b: _cut(b, size), "doc_id long, kept binary, n_words long, n_removed long")
