@@ -82,7 +82,8 @@ def _runs(batches, size):
     That place is the anchor, and the run holds the hashes of its windows.  The
     windows of a frequent anchor are spread: each one's place is its own hash,
     and the run holds the anchor.  Rows come in order of ``doc_id``, so a run
-    that this task knows from a smaller id is settled here and holds nothing.
+    that this task knows from a smaller id is settled here; it joins settled
+    neighbours and holds nothing.
     """
     unpack = ZstdDecompressor().decompress
     first: dict[tuple, int] = {}
@@ -103,12 +104,17 @@ def _runs(batches, size):
                 places, held = np.where(spread, held, places), np.where(spread, places, held)
             starts = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (places[1:] != places[:-1])])
             ends, held = np.append(starts[1:], len(at)).tolist(), held.tobytes()
+            settled: list[list[int]] = []
             for start, end, begin, place in zip(starts.tolist(), ends, at[starts].tolist(),
                                                 places[starts].tolist()):
                 run = held[8 * start:8 * end]
-                if first.setdefault((place, run), key) != key:
-                    place, run = key, None
-                rows.append((key, begin, end - start, place, run))
+                if first.setdefault((place, run), key) == key:
+                    rows.append((key, begin, end - start, place, run))
+                elif settled and settled[-1][1] == begin:
+                    settled[-1][1] += end - start
+                else:
+                    settled.append([begin, begin + end - start])
+            rows += [(key, begin, end - begin, key, None) for begin, end in settled]
         yield _rows(rows, doc_id=pa.int64(), at=pa.int32(), n=pa.int32(), place=pa.int64(), run=pa.binary())
 
 
