@@ -6,7 +6,6 @@ import math
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +44,17 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def unruled_parts(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Column]:
+    """``host`` without as many last labels, and ``path`` without as many first folders, as any rule names.
+
+    They are cut from every URL alike, so what is left does not show which rule fits.
+    """
+    labels = max((rule.host.count(".") + 1 for rule in rules), default=1)
+    folders = max((len([x for x in rule.path.split("/") if x]) for rule in rules), default=0)
+    return (F.regexp_replace(host, rf"(^|\.)[^.]*(\.[^.]*){{0,{labels - 1}}}\z", ""),
+            F.regexp_replace(path, rf"\A(/[^/]*){{0,{folders}}}", ""))
+
+
 def _count_contexts(batches, order):
     """Partial counts of each character after its 0 to ``order`` predecessors."""
     for batch in slices(batches):
@@ -109,56 +119,43 @@ def _scored(urls: DataFrame, models, order: int) -> DataFrame:
     return urls.mapInArrow(work, f"{fields}, score double")
 
 
-def calibrated_threshold(scores: DataFrame) -> float:
-    """The score that best separates ``scores(allow, score)``: least mean error of both classes.
-
-    Only a histogram in steps of 0.01 is gathered.
-    """
-    steps = F.round(F.greatest(F.lit(-6.0), F.least(F.lit(6.0), "score")) * 100).cast("int").alias("step")
-    counts = np.zeros((2, 1202))
-    for row in scores.groupBy("allow", steps).count().collect():
-        counts[int(row.allow), row.step + 600] += row["count"]
-    if not counts.sum(axis=1).all():
-        return 0.0
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    below = np.concatenate(([[0], [0]], np.cumsum(shares, axis=1)), axis=1)
-    errors = below[1] + 1 - below[0]
-    best = np.flatnonzero(errors <= errors.min() + 1e-12)
-    return (best[len(best) // 2] - 600.5) / 100
-
-
 def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, max_entries: int = 200_000,
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages``.
 
     The longest rule that fits decides.  The URLs that rules decide also train
-    one character model for allowed and one for blocked URLs; any other URL is
-    allowed if the difference of its log-likelihoods per character reaches a
-    threshold.  The threshold is calibrated on a fifth of the decided URLs, which
-    the models do not learn from.  ``score`` is NULL where a rule decides.
-
-    Models see the URL from the host on, to the end of the path.  A NULL URL, or
-    one without ``://``, has empty parts and scores 0.  If rules decide no URL of
-    one kind, there is nothing to compare and the rest is allowed.
+    one character model for allowed and one for blocked URLs; ``score`` is the
+    difference of their log-likelihoods per character, NULL where a rule decides.
+    Any other URL is blocked if it scores below 0 and below every URL that a
+    rule allows.
+
+    Models see neither the end of the host nor the start of the path that rules
+    look at (see ``unruled_parts``).  Hosts are dealt into two halves, and each
+    half is scored by models of the other one: a URL is not judged by what a
+    rule says of other pages on its host, and the allowed URLs that set the
+    threshold are scored like the rest.
+
+    A NULL URL, or one without ``://``, has empty parts and scores 0, as does a
+    URL whose models lack allowed or blocked URLs to compare.
     """
     host, path = url_parts(F.col(url_col))
+    own_host, own_path = unruled_parts(F.col("host"), F.col("path"), rules)
     parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).select(
         "page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("found"),
-        F.concat("host", "path").alias("text"))
-    decided = parts.where("found IS NOT NULL").select(F.col("found.allow").alias("allow"), "text")
-    held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    models = character_models(decided.where(~held), order, max_entries)
-    ruled = parts.where("found IS NOT NULL").select(
-        "page_id", "host", "path", F.col("found.text").alias("rule"),
-        F.when(F.col("found.allow"), "allow").otherwise("block").alias("verdict"),
+        F.concat(own_host, own_path).alias("text"), F.pmod(F.xxhash64(own_host), F.lit(2)).alias("half"))
+    parts = parts.select("page_id", "host", "path", F.col("found.text").alias("rule"),
+                         F.col("found.allow").alias("allow"), "text", "half")
+    halves = []
+    for half in (0, 1):
+        models = character_models(parts.where(f"allow IS NOT NULL AND half != {half}"), order, max_entries)
+        urls = parts.where(f"half = {half} AND (allow OR allow IS NULL)")
+        halves.append(_scored(urls, pages.sparkSession.sparkContext.broadcast(models), order)
+                      if models[True] and models[False] else urls.withColumn("score", F.lit(0.0)))
+    scored = halves[0].union(halves[1])
+    threshold = min(0.0, scored.where("allow").agg(F.min("score")).first()[0] or 0.0)
+    ruled = parts.where("allow IS NOT NULL").select(
+        "page_id", "host", "path", "rule", F.when(F.col("allow"), "allow").otherwise("block").alias("verdict"),
         F.lit(None).cast("double").alias("score"))
-    rest = parts.where("found IS NULL").select("page_id", "host", "path", "text")
-    if models[True] and models[False]:
-        shared = pages.sparkSession.sparkContext.broadcast(models)
-        threshold = calibrated_threshold(_scored(decided.where(held), shared, order))
-        rest = _scored(rest, shared, order)
-    else:
-        threshold, rest = 0.0, rest.withColumn("score", F.lit(0.0))
-    return ruled.union(rest.select(
-        "page_id", "host", "path", F.lit(None).cast("string"),
+    return ruled.union(scored.where("allow IS NULL").select(
+        "page_id", "host", "path", "rule",
         F.when(F.col("score") >= threshold, "allow").otherwise("block"), "score"))

@@ -18,6 +18,18 @@ def test_longest_rule_decides(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_a_blocked_section_does_not_block_its_domain(spark):
+    names = [f"{a}{b}" for a in ("river", "stone", "cloud", "field") for b in ("side", "view", "gate", "land", "mark")]
+    urls = [f"http://{name}.example.{section}/{i}.html" for name in names for i in range(3)
+            for section in ("net/en", "net/fr", "com/de", "com/en", "org/fr", "org/en")]
+    # Host names made up for the test; only blocked pages are on hosts like the last ones.
+    urls += [f"http://zzq{i}-xxjq.example.{section}/1.html" for i in range(20) for section in ("com/de", "com/en")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES).collect()
+    judged = [r for r in rows if r.rule is None]
+    assert len(judged) == 140
+    assert {r.host for r in judged if r.verdict == "block"} == {f"zzq{i}-xxjq.example.com" for i in range(20)}
+
+
 def test_quality_follows_similar_documents(spark):
     rows = [(i, f"Plain words make up sentence {i}." if i % 2 else f"$$$ ### {i} &&& !!! %%%") for i in range(60)]
     docs = spark.createDataFrame(rows + [(98, None), (99, "")], "doc_id long, text string")
