@@ -56,20 +56,19 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _long(F.coalesce(covered, F.lit(0))).alias("n_repeat_words")).alias("m"))
 
 
-def depleted_documents(docs: DataFrame, min_documents: int = 100, max_share: float = 0.05,
-                       max_lost: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
-                       host_col: str = "source") -> DataFrame:
+def depleted_documents(docs: DataFrame, max_documents: int = 10, max_lost: float = 0.8,
+                       id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``(doc_id, lost)`` for documents that consist mostly of lines their host repeats.
 
-    A line is above the limits if more than ``min_documents`` documents of its
-    host hold it and they are more than ``max_share`` of the host's documents.
-    Such lines go from every document but the first of the host (least id) that
-    has them, and a document that loses more than ``max_lost`` of its
-    characters is depleted.  Lines compare trimmed and in lower case.
+    A line is above the limit if more than ``max_documents`` documents of its
+    host hold it, however many documents the host has.  Such lines go from every
+    document but the first of the host (least id) that has them, and a document
+    that loses more than ``max_lost`` of its characters is depleted.  Lines
+    compare trimmed and in lower case.
 
     Rows without an id count for others but are never depleted; a NULL host is
     a host of its own.  Rows that repeat an id count as further documents for
-    the limits and lose their lines once.
+    the limit and lose their lines once.
     """
     lines = F.filter(F.transform(
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"),
@@ -78,13 +77,9 @@ def depleted_documents(docs: DataFrame, min_documents: int = 100, max_share: flo
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
         F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("k"), F.length(x).alias("n"))
                     ).alias("lines"))
-    counts = (held.select("doc_id", "host", F.explode(F.array_distinct("lines.k")).alias("k"))
-              .groupBy("host", "k").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first"))
-              .where(F.col("n_docs") > min_documents))
-    hosts = docs.groupBy(F.coalesce(F.col(host_col), F.lit("")).alias("host")).agg(
-        F.count("*").alias("host_docs"))
-    above = (counts.join(hosts, "host").where(F.col("n_docs") > max_share * F.col("host_docs"))
-             .select("host", "k", "first"))
+    above = (held.select("doc_id", "host", F.explode(F.array_distinct("lines.k")).alias("k"))
+             .groupBy("host", "k").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first"))
+             .where(F.col("n_docs") > max_documents).select("host", "k", "first"))
     total = F.aggregate("lines.n", F.lit(0), lambda a, n: a + n)
     spots = held.select("doc_id", "host", total.alias("total"), F.posexplode("lines").alias("at", "line"))
     return (spots.select("doc_id", "host", "total", "at", "line.k", "line.n")

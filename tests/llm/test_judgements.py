@@ -1,8 +1,11 @@
 """URL verdicts, quality scores, benchmark leaks and archive audits on rows made up for the tests."""
 
+import pytest
+
 from skymesh.llm.decontamination import contaminated_documents
 from skymesh.llm.fixity import audit_replicas
 from skymesh.llm.quality_model import score_quality
+from skymesh.llm.quality_rules import judge_documents
 from skymesh.llm.queries import URL_RULES
 from skymesh.llm.url_filter import judge_urls
 
@@ -30,6 +33,16 @@ def test_a_blocked_section_does_not_block_its_domain(spark):
     assert {r.host for r in judged if r.verdict == "block"} == {f"zzq{i}-xxjq.example.com" for i in range(20)}
 
 
+@pytest.mark.parametrize("others", [0, 3000])
+def test_lines_that_a_host_repeats_reject_a_document(spark, others):
+    notice = "Please sign in or register to read the rest of this story on our site today"
+    own = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(others + 11)]
+    rows = [(i, f"{text}\n{notice}" if i < 11 else text, "a") for i, text in enumerate(own)]
+    rows += [(5000, notice.upper(), "a"), (5001, notice, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [(r.doc_id, r.base_failed) for r in judge_documents(docs).where("NOT kept").collect()] == [(5000, False)]
+
+
 def test_quality_follows_similar_documents(spark):
     rows = [(i, f"Plain words make up sentence {i}." if i % 2 else f"$$$ ### {i} &&& !!! %%%") for i in range(60)]
     docs = spark.createDataFrame(rows + [(98, None), (99, "")], "doc_id long, text string")
