@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .batches import slices
-
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Symbols a model can meet, for the chance of one never seen.
 SYMBOLS = 256
+#: Stands before a text's first character; neither host nor path can hold it.
+START = "#"
+#: Column of counts for each half of the hosts and each kind of URL.
+COUNTS = {(half, allow): f"n{half}_{'allow' if allow else 'block'}" for half in (0, 1) for allow in (True, False)}
 
 
 class Rule(NamedTuple):
@@ -55,72 +54,76 @@ def unruled_parts(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
             F.regexp_replace(path, rf"\A(/[^/]*){{0,{folders}}}", ""))
 
 
-def _count_contexts(batches, order):
-    """Partial counts of each character after its 0 to ``order`` predecessors."""
-    for batch in slices(batches):
-        counts: Counter = Counter()
-        for url, allow in zip(batch.column("text").to_pylist(), batch.column("allow").to_pylist()):
-            for at, char in enumerate(url):
-                for length in range(min(order, at) + 1):
-                    counts[allow, url[at - length:at], char] += 1
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.bool_()), pa.array([k[1] for k in keys], pa.string()),
-             pa.array([k[2] for k in keys], pa.string()), pa.array(counts.values(), pa.int64())],
-            ["allow", "context", "char", "n"])
+def text_windows(text: Column, order: int) -> Column:
+    """Each character of ``text`` with the ``order`` characters before it."""
+    chars = F.split(F.concat(F.lit(START * order), text), "")
+    return F.when(F.length(text) > 0, F.transform(
+        F.sequence(F.lit(1), F.length(text)), lambda at: F.array_join(F.slice(chars, at, order + 1), "")))
+
 
+def window_odds(windows: DataFrame, order: int) -> DataFrame:
+    """``(window, odds0, odds1)``: log odds of each window's last character, by the models of either half.
 
-def character_models(labelled: DataFrame, order: int, max_entries: int) -> dict[bool, dict]:
-    """Variable-order Markov models ``{allow: {context: {char: count}}}`` of all labelled URLs.
+    ``windows(window, half, allow)`` has a row for each character; where
+    ``allow`` is NULL it is only to be judged.  A half has one variable-order
+    Markov model of its allowed and one of its blocked URLs, in which shorter
+    contexts smooth longer ones (Witten-Bell).  The odds are NULL if the half
+    lacks one kind.
 
-    The counts are summed in Spark over every row.  Of each class the
-    ``max_entries`` most frequent ones are kept, which bounds the models' size:
-    contexts go deep where the URLs have much in common and stay short elsewhere.
+    All counts stay in tables: they are summed over every suffix of the windows,
+    and joined from the shortest context to the longest.
+    """
+    names = list(COUNTS.values())
+    seen = windows.groupBy("window").agg(*[
+        F.count_if((F.col("half") == half) & (F.col("allow") == allow)).alias(name)
+        for (half, allow), name in COUNTS.items()])
+    suffixes = F.transform(F.sequence(F.lit(1), F.lit(order + 1)), lambda n: F.right("window", n))
+    grams = (seen.select(F.explode(suffixes).alias("gram"), *names)
+             .groupBy("gram").agg(*[F.sum(name).alias(name) for name in names]))
+    # A context has at most one row for each character that follows it.  One that
+    # begins before the text says no more than the shorter one inside it.
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    columns = []
+    for name in names:
+        kinds = F.count_if(F.col(name) > 0).over(context)
+        total = F.sum(name).over(context) + kinds
+        known = (total > 0) & ~F.col("gram").startswith(START)
+        columns += [F.when(known, F.col(name) / total).otherwise(0.0).alias(f"own_{name}"),
+                    F.when(known, kinds / total).otherwise(1.0).alias(f"rest_{name}")]
+    shares = grams.select("gram", *columns).checkpoint()
+
+    def level(length: int) -> DataFrame:
+        return shares.where(F.length("gram") == length)
+
+    chances = level(1).select("gram", *[
+        F.when(F.col(f"rest_{name}") < 1, F.col(f"own_{name}") + F.col(f"rest_{name}") / SYMBOLS).alias(name)
+        for name in names])
+    for length in range(2, order + 2):
+        shorter = chances.withColumnRenamed("gram", "suffix")
+        chances = (level(length).withColumn("suffix", F.right("gram", F.lit(length - 1))).join(shorter, "suffix")
+                   .select("gram", *[(F.col(f"own_{name}") + F.col(f"rest_{name}") * F.col(name)).alias(name)
+                                     for name in names]))
+    return chances.select(F.col("gram").alias("window"), *[
+        F.ln(F.col(COUNTS[half, True]) / F.col(COUNTS[half, False])).alias(f"odds{half}") for half in (0, 1)])
+
+
+def score_urls(urls: DataFrame, order: int) -> DataFrame:
+    """``(row, score)`` for ``urls(row, text, half, allow)``: mean log odds of the characters of ``text``.
+
+    Positive where allowed is likelier, by the models of the half that the URL
+    is not in; 0 for an empty text, or if those models lack one kind of URL.
     """
-    counts = (labelled.mapInArrow(lambda b: _count_contexts(b, order),
-                                  "allow boolean, context string, char string, n long")
-              .groupBy("allow", "context", "char").agg(F.sum("n").alias("n")).checkpoint())
-    models: dict[bool, dict] = {}
-    for allow in (False, True):
-        table: dict = defaultdict(dict)
-        for row in (counts.where(F.col("allow") == allow)
-                    .orderBy(F.desc("n"), "context", "char").limit(max_entries).collect()):
-            table[row.context][row.char] = row.n
-        models[allow] = {context: (sum(chars.values()), chars) for context, chars in table.items()}
-    return models
-
-
-def log_likelihood(url: str, model: dict, order: int) -> float:
-    """Natural log of the chance of ``url``; shorter contexts smooth longer ones (Witten-Bell)."""
-    total = 0.0
-    for at, char in enumerate(url):
-        chance = 1 / SYMBOLS
-        for length in range(min(order, at) + 1):
-            seen = model.get(url[at - length:at])
-            if seen is None:
-                break
-            count, chars = seen
-            chance = (chars.get(char, 0) + len(chars) * chance) / (count + len(chars))
-        total += math.log(chance)
-    return total
-
-
-def _scored(urls: DataFrame, models, order: int) -> DataFrame:
-    """``urls`` with ``score``: the models' difference per character, positive where allowed is likelier."""
-    def work(batches):
-        accepted, rejected = models.value[True], models.value[False]
-        for batch in slices(batches):
-            scores = [(log_likelihood(u, accepted, order) - log_likelihood(u, rejected, order)) / max(len(u), 1)
-                      for u in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
-
-    fields = ", ".join(f"{name} {kind}" for name, kind in urls.dtypes)
-    return urls.mapInArrow(work, f"{fields}, score double")
-
-
-def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, max_entries: int = 200_000,
-               id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    windows = urls.select("row", "half", "allow", F.explode(text_windows(F.col("text"), order)).alias("window"))
+    odds = F.when(F.col("half") == 0, F.col("odds1")).otherwise(F.col("odds0"))
+    # Whole billionths add up to the same score in any order.
+    sums = (windows.where("allow OR allow IS NULL").join(window_odds(windows, order), "window")
+            .groupBy("row").agg((F.sum(F.round(odds * 1e9).cast("long")) / F.count("*") / 1e9).alias("score")))
+    return (urls.where("allow OR allow IS NULL").select("row").join(sums, "row", "left")
+            .select("row", F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, id_col: str = "page_id",
+               url_col: str = "url") -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages``.
 
     The longest rule that fits decides.  The URLs that rules decide also train
@@ -143,19 +146,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, max_entries:
     parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).select(
         "page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("found"),
         F.concat(own_host, own_path).alias("text"), F.pmod(F.xxhash64(own_host), F.lit(2)).alias("half"))
-    parts = parts.select("page_id", "host", "path", F.col("found.text").alias("rule"),
-                         F.col("found.allow").alias("allow"), "text", "half")
-    halves = []
-    for half in (0, 1):
-        models = character_models(parts.where(f"allow IS NOT NULL AND half != {half}"), order, max_entries)
-        urls = parts.where(f"half = {half} AND (allow OR allow IS NULL)")
-        halves.append(_scored(urls, pages.sparkSession.sparkContext.broadcast(models), order)
-                      if models[True] and models[False] else urls.withColumn("score", F.lit(0.0)))
-    scored = halves[0].union(halves[1])
+    parts = parts.select(
+        F.monotonically_increasing_id().alias("row"), "page_id", "host", "path", F.col("found.text").alias("rule"),
+        F.col("found.allow").alias("allow"), "text", "half").checkpoint()
+    scores = score_urls(parts, order).checkpoint()
+    scored = parts.join(scores, "row", "left")
     threshold = min(0.0, scored.where("allow").agg(F.min("score")).first()[0] or 0.0)
-    ruled = parts.where("allow IS NOT NULL").select(
-        "page_id", "host", "path", "rule", F.when(F.col("allow"), "allow").otherwise("block").alias("verdict"),
-        F.lit(None).cast("double").alias("score"))
-    return ruled.union(scored.where("allow IS NULL").select(
-        "page_id", "host", "path", "rule",
-        F.when(F.col("score") >= threshold, "allow").otherwise("block"), "score"))
+    allowed = F.coalesce("allow", F.col("score") >= threshold)
+    return scored.select(
+        "page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"),
+        F.when(F.isnull("allow"), F.col("score")).alias("score"))
