@@ -9,7 +9,7 @@ yields nothing and is reported by :func:`mismatched_responses`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skymesh.sources.catalog import Variable
@@ -69,6 +69,14 @@ def mismatched_responses(responses: DataFrame, n_vars: int) -> DataFrame:
                       F.transform("series", lambda a: F.size(a)).alias("array_sizes"))
 
 
+def count_mismatched(responses: DataFrame, n_vars: int, counter: Observation) -> DataFrame:
+    """``responses`` unchanged; when they are read, ``counter.get["mismatched"]`` says how
+    many do not match their time axis."""
+    sized = responses.withColumn("_n", _steps())
+    bad = F.col("_n").isNull() | (F.col("_n") < 0) | ~_arrays_fit(n_vars)
+    return sized.observe(counter, F.count_if(bad).alias("mismatched")).drop("_n")
+
+
 def overlaps_window(start_epoch: int, end_epoch: int) -> Column:
     """Responses whose time axis meets ``[start_epoch, end_epoch)``; applied
     before exploding, so out-of-window responses are never expanded."""

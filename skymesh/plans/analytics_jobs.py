@@ -13,7 +13,7 @@ from skymesh.functions.timefns import local_date
 from skymesh.operators.grid import DEFAULT_GRID
 from skymesh.operators.joins import bounded_by_grid
 from skymesh.plans.extract_jobs import latest_per_key, observed_facts
-from skymesh.plans.geo_jobs import master_project
+from skymesh.plans.geo_jobs import master_project, region_mask
 from skymesh.plans.ingest_jobs import (DEFAULT_AS_OF, air_quality_forecast_load,
                                        air_quality_history_load, measurements_nan_to_null,
                                        source_variables, weather_forecast_load,
@@ -26,14 +26,17 @@ SAMPLE_ROWS = 10
 
 
 def _dimension(spark: SparkSession, root: str) -> DataFrame:
-    return bounded_by_grid(master_project(spark, root), DEFAULT_GRID)
+    """The location dimension, computed once however often a query uses it."""
+    return bounded_by_grid(master_project(spark, root).checkpoint(), DEFAULT_GRID)
 
 
 def cross_source_join(spark: SparkSession, root: str) -> DataFrame:
     """Weather beside air quality for the same cell, hour and data type."""
-    weather = weather_history_load(spark, root).unionByName(weather_forecast_load(spark, root))
-    air = air_quality_history_load(spark, root).unionByName(
-        air_quality_forecast_load(spark, root))
+    cells = region_mask(spark, root).select("cell_id").checkpoint()
+    weather = weather_history_load(spark, root, cells=cells).unionByName(
+        weather_forecast_load(spark, root, cells=cells))
+    air = air_quality_history_load(spark, root, cells=cells).unionByName(
+        air_quality_forecast_load(spark, root, cells=cells))
     joined = weather.select(*FACT_KEY, "temperature_2m", "relative_humidity_2m",
                             "wind_speed_10m").join(
         air.select(*FACT_KEY, "pm2_5", "pm10", "us_aqi"), list(FACT_KEY))
@@ -88,7 +91,7 @@ def state_forecast_temperature(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     """Forecast hourly temperatures, with district labels, for the largest state."""
     dim = _dimension(spark, root)
     chosen = dim.join(F.broadcast(largest_state(dim)), "state", "left_semi")
-    facts = weather_forecast_load(spark, root, as_of)
+    facts = weather_forecast_load(spark, root, as_of, cells=dim.select("cell_id"))
     return facts.join(chosen.select("cell_id", "district"), "cell_id").select(
         "cell_id", "valid_time", "district", "temperature_2m")
 
@@ -126,9 +129,9 @@ def facts_by_location(spark: SparkSession, root: str, state: str | None = None,
 def weather_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Observed weather per district and local day: hours, temperature range and
     mean, and total precipitation."""
-    dim = _dimension(spark, root).where(F.col("district").isNotNull()).select(
-        "cell_id", "state", "district")
-    rows = weather_history_load(spark, root).join(dim, "cell_id")
+    dim = _dimension(spark, root)
+    named = dim.where(F.col("district").isNotNull()).select("cell_id", "state", "district")
+    rows = weather_history_load(spark, root, cells=dim.select("cell_id")).join(named, "cell_id")
     return (rows.groupBy("state", "district", local_date("valid_time").alias("local_date"))
             .agg(F.count("*").alias("n_hours"),
                  F.min("temperature_2m").alias("min_temperature_2m"),

@@ -121,6 +121,11 @@ class GridGeography:
     def kept_ids(self) -> DataFrame:
         return self.mask.select("cell_id")
 
+    def cells(self, buffer: float | None = 0.0) -> DataFrame:
+        """Ids of the cells a run works on: those of the country grown by ``buffer``
+        degrees, or with None every cell of the box."""
+        return (self.grid if buffer is None else self.buffered_mask(buffer)).select("cell_id")
+
     def buffered_mask(self, buffer: float) -> DataFrame:
         if buffer <= 0:
             return self.mask
@@ -141,7 +146,11 @@ class GridGeography:
     @cached_property
     def dimension(self) -> DataFrame:
         """The location dimension: one row per masked cell, eight columns."""
-        cells = self.labels.join(self.kept_ids, "cell_id", "left_semi").join(self.pincodes, "cell_id", "left")
+        return self.dimension_of(self.kept_ids)
+
+    def dimension_of(self, ids: DataFrame) -> DataFrame:
+        """The location dimension of the given cells."""
+        cells = self.labels.join(ids, "cell_id", "left_semi").join(self.pincodes, "cell_id", "left")
         return shape_dimension(cells, self.spec.res)
 
 

@@ -12,14 +12,14 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skymesh.functions.periods import Window, forecast_window
 from skymesh.functions.timefns import as_date, instant, local_midnight_epoch
 from skymesh.operators.dedup import latest_response_rows
-from skymesh.operators.flatten import (flatten_responses, mismatched_responses, nan_to_null,
-                                       overlaps_window)
+from skymesh.operators.flatten import (count_mismatched, flatten_responses, mismatched_responses,
+                                       nan_to_null, overlaps_window)
 from skymesh.operators.grid import DEFAULT_GRID, GridSpec
 from skymesh.operators.joins import semi_join_cells
 from skymesh.operators.lineage import RunContext
@@ -83,14 +83,20 @@ def requested_responses(raw: DataFrame, request: LoadRequest) -> DataFrame:
 
 
 def load_facts(raw: DataFrame, vars_: list[Variable], cells: DataFrame, request: LoadRequest,
-               run: RunContext, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
+               run: RunContext, spec: GridSpec = DEFAULT_GRID,
+               counter: Observation | None = None) -> DataFrame:
     """Stamped fact rows of one source, data type and window, for the given cells.
 
     Filters on data type, landing time and the response's time axis reach the
-    Parquet scan, and only responses meeting the window are exploded.
+    Parquet scan, and only responses meeting the window are exploded.  ``counter``
+    gets the number of requested responses whose arrays do not fit their time axis,
+    counted while the rows are loaded.
     """
     lo, hi = window_bounds(request)
-    picked = semi_join_cells(requested_responses(raw, request), cells, spec)
+    requested = requested_responses(raw, request)
+    if counter is not None:
+        requested = count_mismatched(requested, len(vars_), counter)
+    picked = semi_join_cells(requested, cells, spec)
     rows = flatten_responses(picked, vars_, keep=("landed_at", "start_s"))
     rows = rows.where((F.col("valid_time") >= instant(lo)) & (F.col("valid_time") < instant(hi)))
     facts = latest_response_rows(rows)
@@ -101,10 +107,14 @@ def report_mismatches(raw: DataFrame, vars_: list[Variable], source: str) -> int
     """Log and count responses whose arrays do not fit their time axis."""
     bad = mismatched_responses(raw, len(vars_))
     n = bad.count()
+    warn_of_mismatches(n, source)
+    return n
+
+
+def warn_of_mismatches(n: int, source: str) -> None:
     if n:
         log.warning("%d %s responses have arrays that do not match their time axis; "
                     "they yield no rows", n, source)
-    return n
 
 
 def _masked_cells(spark: SparkSession, root: str, spec: GridSpec) -> DataFrame:
@@ -123,27 +133,29 @@ def run_load(spark: SparkSession, root: str, request: LoadRequest,
 
 
 def weather_history_load(spark: SparkSession, root: str, start=DEFAULT_HISTORY_WINDOW.start,
-                         end=DEFAULT_HISTORY_WINDOW.end) -> DataFrame:
-    """Observed weather facts of the masked grid for a local-date window."""
-    return run_load(spark, root, history_request(WEATHER, start, end))
+                         end=DEFAULT_HISTORY_WINDOW.end, cells: DataFrame | None = None) -> DataFrame:
+    """Observed weather facts of the masked grid for a local-date window.
+
+    ``cells``, here and in the other loads, is the mask if the caller has it already."""
+    return run_load(spark, root, history_request(WEATHER, start, end), cells=cells)
 
 
 def weather_forecast_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                          days: int | None = None) -> DataFrame:
+                          days: int | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Forecast weather facts of the masked grid for ``days`` days from ``as_of``."""
-    return run_load(spark, root, forecast_request(WEATHER, as_of, days))
+    return run_load(spark, root, forecast_request(WEATHER, as_of, days), cells=cells)
 
 
 def air_quality_history_load(spark: SparkSession, root: str, start=DEFAULT_HISTORY_WINDOW.start,
-                             end=DEFAULT_HISTORY_WINDOW.end) -> DataFrame:
+                             end=DEFAULT_HISTORY_WINDOW.end, cells: DataFrame | None = None) -> DataFrame:
     """Observed air-quality facts of the masked grid for a local-date window."""
-    return run_load(spark, root, history_request(AIR_QUALITY, start, end))
+    return run_load(spark, root, history_request(AIR_QUALITY, start, end), cells=cells)
 
 
 def air_quality_forecast_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                              days: int | None = None) -> DataFrame:
+                              days: int | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Forecast air-quality facts of the masked grid (horizon capped at 7 days)."""
-    return run_load(spark, root, forecast_request(AIR_QUALITY, as_of, days))
+    return run_load(spark, root, forecast_request(AIR_QUALITY, as_of, days), cells=cells)
 
 
 def hourly_flatten(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,13 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skymesh.functions.periods import FIRST_AVAILABLE, month_chunks, trailing_window
-from skymesh.functions.timefns import as_date, local_date
+from skymesh.functions.periods import (DEFAULT_HISTORY_LAG_DAYS, DEFAULT_HISTORY_SPAN_DAYS,
+                                       month_chunks, trailing_window)
+from skymesh.functions.timefns import as_date
 from skymesh.operators import quality
 from skymesh.operators.grid import CELLS_PER_REQUEST, DEFAULT_GRID, GridSpec
 from skymesh.operators.joins import bounded_by_grid
@@ -27,11 +28,12 @@ from skymesh.plans.extract_jobs import HISTORICAL_RANGE, done_chunks, pending_ch
 from skymesh.plans.geo_jobs import Geography, GridGeography
 from skymesh.plans.ingest_jobs import (DEFAULT_AS_OF, DEFAULT_RUN, LoadRequest, forecast_request,
                                        history_request, load_facts, report_mismatches,
-                                       requested_responses, responses, source_variables)
+                                       requested_responses, responses, source_variables,
+                                       warn_of_mismatches)
 from skymesh.session import new_run_dir, work_root
 from skymesh.sinks.csv import read_csv, write_csv_replacing
 from skymesh.sinks.runlog import RunEntry, append_run_log
-from skymesh.sinks.store import store_dimension, table_exists, upsert_facts
+from skymesh.sinks.store import accumulate_dataset, store_dimension, table_exists, upsert_facts
 from skymesh.sources.catalog import AIR_QUALITY, SOURCES, WEATHER, fact_schema
 from skymesh.sources.tables import read_table
 
@@ -58,6 +60,9 @@ class Store:
     def facts(self, source: str) -> str:
         return f"{self.root}/facts/{source}"
 
+    def dataset(self, source: str) -> str:
+        return f"{self.root}/datasets/{source}"
+
     @property
     def dimension(self) -> str:
         return f"{self.root}/grid_master"
@@ -108,40 +113,66 @@ def check_batch(batch: DataFrame, source: str, dimension: DataFrame,
     return n, sorted(failed)
 
 
-def load_batch(spark: SparkSession, root: str, store: Store, request: LoadRequest,
-               run: RunContext, cells: DataFrame, dimension: DataFrame,
-               spec: GridSpec) -> Outcome:
-    """Load, check and upsert one source and phase; never raises for bad data."""
-    started = _now()
-    vars_ = source_variables(spark, root, request.source)
-    raw = responses(spark, root, request.source)
+@dataclass
+class Loader:
+    """What the batches of one run share: where they come from, go to and who they are.
+
+    ``into_dataset`` merges batches into the source's accumulated dataset, where
+    per key the latest run's row stays and nothing is checked; otherwise they are checked
+    and upserted into its fact table.  ``landed`` names the landed responses of a
+    source that are not in the data folder.
+    """
+    spark: SparkSession
+    root: str
+    store: Store
+    run: RunContext
+    cells: DataFrame
+    spec: GridSpec = DEFAULT_GRID
+    dimension: DataFrame | None = None
+    into_dataset: bool = False
+    landed: dict[str, str] = field(default_factory=dict)
+
+    def load(self, request: LoadRequest) -> Outcome:
+        """Load and store one source and phase; never raises for bad data."""
+        started, source = _now(), request.source
+        vars_ = source_variables(self.spark, self.root, source)
+        raw = (self.spark.read.parquet(self.landed[source]) if source in self.landed
+               else responses(self.spark, self.root, source))
+        counter = Observation()
+        # The batch is counted, checked and then written: checkpoint it once.
+        batch = load_facts(raw, vars_, self.cells, request, self.run, self.spec, counter).checkpoint()
+        failed = []
+        if self.into_dataset:
+            n = batch.count()
+        else:
+            n, failed = check_batch(batch, source, self.dimension, self.spec)
+        if n == 0:  # Spark may have read nothing, and then counted nothing
+            report_mismatches(requested_responses(raw, request), vars_, source)
+            return outcome_of(request, "skipped", started)
+        warn_of_mismatches(counter.get["mismatched"], source)
+        if failed:
+            return outcome_of(request, "failed", started, error="failed " + ", ".join(failed))
+        if self.into_dataset:
+            accumulate_dataset(self.spark, batch, self.store.dataset(source))
+        else:
+            upsert_facts(self.spark, batch, self.store.facts(source), fact_schema(vars_), check_keys=False)
+        return outcome_of(request, "success", started, n)
+
+    def load_or_skip(self, request: LoadRequest) -> Outcome:
+        """``load``, or a skipped outcome with the error if the source cannot be loaded."""
+        started = _now()
+        try:
+            return self.load(request)
+        except Exception as exc:
+            log.warning("skipped %s %s: %s", request.source, request.data_type, exc)
+            return outcome_of(request, "skipped", started, error=str(exc))
+
+
+def outcome_of(request: LoadRequest, status: str, started: dt.datetime, rows: int = 0,
+               error: str | None = None) -> Outcome:
     window_end = request.window.end if request.data_type == "historical" else None
-    report_mismatches(requested_responses(raw, request), vars_, request.source)
-    # The batch is checked several times and then written: checkpoint it once.
-    batch = load_facts(raw, vars_, cells, request, run, spec).checkpoint()
-    n, failed = check_batch(batch, request.source, dimension, spec)
-    if n == 0:
-        return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
-                       "skipped", None, started, _now())
-    if failed:
-        return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
-                       "failed", "failed " + ", ".join(failed), started, _now())
-    upsert_facts(spark, batch, store.facts(request.source), fact_schema(vars_), check_keys=False)
-    return Outcome(request.source, request.data_type, request.window.start, window_end, n,
-                   "success", None, started, _now())
-
-
-def load_or_skip(spark: SparkSession, root: str, store: Store, request: LoadRequest,
-                 *args) -> Outcome:
-    """``load_batch``, or a skipped outcome with the error if the source cannot be loaded."""
-    started = _now()
-    try:
-        return load_batch(spark, root, store, request, *args)
-    except Exception as exc:
-        log.warning("skipped %s %s: %s", request.source, request.data_type, exc)
-        window_end = request.window.end if request.data_type == "historical" else None
-        return Outcome(request.source, request.data_type, request.window.start, window_end, 0,
-                       "skipped", str(exc), started, _now())
+    return Outcome(request.source, request.data_type, request.window.start, window_end, rows, status,
+                   error, started, _now())
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
@@ -151,16 +182,27 @@ def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 
 
 def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_OF,
-                 run: RunContext = DEFAULT_RUN, spec: GridSpec = DEFAULT_GRID,
+                 run: RunContext | None = None, spec: GridSpec = DEFAULT_GRID,
                  weather_days: int | None = None, air_days: int | None = None,
-                 dimension: DataFrame | None = None, command: str = "run") -> list[Outcome]:
-    """History then forecast for both sources: each batch checked and upserted
-    into its fact table, one run-log row per source and phase."""
+                 dimension: DataFrame | None = None, command: str = "run",
+                 history_days: int = DEFAULT_HISTORY_SPAN_DAYS, buffer: float | None = 0.0,
+                 into_dataset: bool = False, landed: dict[str, str] | None = None,
+                 geography: GridGeography | None = None) -> list[Outcome]:
+    """History then forecast for both sources, one run-log row per source and phase.
+
+    Each run gets an identity of its own unless ``run`` gives one.  ``buffer`` chooses
+    its cells: the country's, those within so many degrees of it, or with None the whole
+    box.  ``into_dataset`` and ``landed`` are those of :class:`Loader`.  A source
+    that cannot be read is skipped and its error logged; the other one goes on.
+    """
     work_root(spark)  # batches are checkpointed under the shared work folder
-    geography = GridGeography(Geography(spark, root), spec)
-    cells = geography.mask.select("cell_id").checkpoint()
-    dimension = geography.dimension.checkpoint() if dimension is None else dimension
-    window = trailing_window(as_of)
+    run = run or RunContext.mint()
+    geography = geography or GridGeography(Geography(spark, root), spec)
+    cells = geography.cells(buffer).checkpoint()
+    if dimension is None and not into_dataset:
+        dimension = geography.dimension_of(cells).checkpoint()
+    loader = Loader(spark, root, store, run, cells, geography.spec, dimension, into_dataset, landed or {})
+    window = trailing_window(as_of, DEFAULT_HISTORY_LAG_DAYS, history_days)
     requests = [history_request(s, window.start, window.end) for s in SOURCES]
     requests += [forecast_request(WEATHER, as_of, weather_days),
                  forecast_request(AIR_QUALITY, as_of, air_days)]
@@ -169,7 +211,7 @@ def run_combined(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_
     # side; every history batch finishes before any forecast batch starts.
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
         for phase in (requests[:len(SOURCES)], requests[len(SOURCES):]):
-            for o in pool.map(lambda r: load_or_skip(spark, root, store, r, run, cells, dimension, spec), phase):
+            for o in pool.map(loader.load_or_skip, phase):
                 append_run_log(spark, [RunEntry(o.source, o.phase, o.window_start, o.window_end,
                                                 o.rows_written, o.status, o.error, o.started_at,
                                                 o.finished_at or _now())],
@@ -189,10 +231,11 @@ def combined_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 def build_grid_master(spark: SparkSession, root: str, store: Store,
-                      spec: GridSpec = DEFAULT_GRID) -> DataFrame:
+                      spec: GridSpec = DEFAULT_GRID, buffer: float | None = 0.0,
+                      geography: GridGeography | None = None) -> DataFrame:
     """Build the location dimension, upsert it into the store and export it as CSV."""
-    geography = GridGeography(Geography(spark, root), spec)
-    store_dimension(spark, geography.dimension, geography.grid, spec.res, store.dimension)
+    geography = geography or GridGeography(Geography(spark, root), spec)
+    store_dimension(spark, geography.dimension_of(geography.cells(buffer)), geography.spec, store.dimension)
     stored = spark.read.parquet(store.dimension)
     write_csv_replacing(stored, store.dimension_csv)
     return stored
@@ -204,10 +247,13 @@ def grid_master_build(spark: SparkSession, root: str, spec: GridSpec = DEFAULT_G
 
 
 def run_all(spark: SparkSession, root: str, store: Store, as_of=DEFAULT_AS_OF,
-            spec: GridSpec = DEFAULT_GRID) -> list[Outcome]:
+            spec: GridSpec = DEFAULT_GRID, run: RunContext | None = None,
+            buffer: float | None = 0.0) -> list[Outcome]:
     """Dimension first, so every fact cell has a dimension row, then the combined load."""
-    dimension = build_grid_master(spark, root, store, spec)
-    return run_combined(spark, root, store, as_of, spec=spec, dimension=dimension, command="all")
+    geography = GridGeography(Geography(spark, root), spec)
+    dimension = build_grid_master(spark, root, store, spec, buffer, geography)
+    return run_combined(spark, root, store, as_of, run, spec, dimension=dimension, command="all",
+                        buffer=buffer, geography=geography)
 
 
 def full_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -285,84 +331,44 @@ CHUNK_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
                              T.StructField("rows", T.LongType())])
 
 
-def chunk_of(day, start, months: int, first_available: dt.date | None = None):
-    """Start of the month chunk holding ``day`` when chunks are counted from
-    ``start``, clipped like the planned chunks to the source's first day."""
-    first = as_date(start)
-    base = F.trunc(F.lit(first), "month")
-    k = F.floor(F.months_between(F.trunc(day, "month"), base) / F.lit(months)).cast("int")
-    out = F.greatest(F.add_months(base, k * months), F.lit(first))
-    if first_available is not None:
-        out = F.greatest(out, F.lit(first_available))
-    return out
-
-
 def run_historical(spark: SparkSession, root: str, out: str, start=HISTORICAL_RANGE[0],
                    end=HISTORICAL_RANGE[1], months: int = HISTORICAL_CHUNK_MONTHS,
                    sources=SOURCES, run: RunContext = DEFAULT_RUN,
                    spec: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """History over any range in month chunks per source, resumable.
+    """History over any range in month chunks per source, resumable: the chunks written.
 
-    Chunks the landed run log or this output's own done record list are
-    skipped.  Each source is loaded once over its pending chunks and written
-    in one job, one partition per chunk; a chunk's partition appears only when
-    the job commits, and only then is the chunk recorded as done.
+    Each chunk is loaded, written and recorded as done on its own, so a stop loses
+    the chunk at work and no other.  Chunks that the landed run log or an earlier call
+    has done are skipped.  Chunk length and start are part of the folder's name
+    (``<out>/weather-2m-20240101``), so each folder holds every row once, however the
+    range was cut before.
     """
+    layout = f"{months}m-{as_date(start):%Y%m%d}"
     planned = month_chunks(spark, start, end, months, sources)
-
-    def done_path(source: str) -> str:
-        return f"{out}/_done_{source}"
-
-    done = done_chunks(read_table(spark, root, "run_log"))
-    for source in sources:
-        if table_exists(spark, done_path(source), CHUNK_SCHEMA):
-            done = done.unionByName(spark.read.schema(CHUNK_SCHEMA).parquet(done_path(source))
-                                    .select("source", "chunk_start", "chunk_end"))
     # The chunk list is small (one row per source and chunk of the range).
-    pending = pending_chunks(planned, done).collect()
-    geography = GridGeography(Geography(spark, root), spec)
-    cells = geography.mask.select("cell_id")
-
-    def extract(source: str) -> DataFrame | None:
-        chunks = [r for r in pending if r["source"] == source]
-        if not chunks:
-            return None
-        lo, hi = min(r["chunk_start"] for r in chunks), max(r["chunk_end"] for r in chunks)
-        vars_ = source_variables(spark, root, source)
-        facts = load_facts(responses(spark, root, source), vars_, cells,
-                           history_request(source, lo, hi), run, spec)
-        chunk_df = spark.createDataFrame([(r["chunk_start"], r["chunk_end"]) for r in chunks],
-                                         "chunk_start date, chunk_end date")
-        tagged = facts.withColumn("chunk_start", chunk_of(local_date("valid_time"), start, months,
-                                                          FIRST_AVAILABLE.get(source)))
-        tagged = tagged.join(F.broadcast(chunk_df.select("chunk_start")), "chunk_start")
-        path = f"{out}/{source}"
-        (tagged.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path))
-        counts = (spark.read.parquet(path).groupBy("chunk_start").count()
-                  if table_exists(spark, path) else None)
-        report = chunk_df.withColumn("source", F.lit(source))
-        if counts is not None:
-            report = report.join(counts, "chunk_start", "left")
-        else:
-            report = report.withColumn("count", F.lit(0))
-        report = report.select("source", "chunk_start", "chunk_end",
-                               F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
-        report = report.join(chunk_df.select("chunk_start"), "chunk_start", "left_semi")
-        report.write.mode("append").parquet(done_path(source))
-        return spark.read.schema(CHUNK_SCHEMA).parquet(done_path(source)).join(
-            chunk_df.select("chunk_start"), "chunk_start", "left_semi").select(
-            "source", "chunk_start", "chunk_end", "rows")
+    pending = pending_chunks(planned, done_chunks(read_table(spark, root, "run_log"))).orderBy("chunk_start").collect()
+    cells = GridGeography(Geography(spark, root), spec).mask.select("cell_id").checkpoint()
+
+    def extract(source: str) -> list[tuple]:
+        vars_, raw = source_variables(spark, root, source), responses(spark, root, source)
+        record, written = f"{out}/_done/{source}-{layout}", []
+        done = {}
+        if table_exists(spark, record, CHUNK_SCHEMA):
+            for r in spark.read.schema(CHUNK_SCHEMA).parquet(record).collect():
+                done[r.chunk_start] = max(r.chunk_end, done.get(r.chunk_start, r.chunk_end))
+        for first, last in [(r.chunk_start, r.chunk_end) for r in pending if r.source == source]:
+            if first in done and done[first] >= last:
+                continue
+            facts = load_facts(raw, vars_, cells, history_request(source, first, last), run, spec)
+            path = f"{out}/{source}-{layout}/chunk_start={first}"
+            facts.write.mode("overwrite").parquet(path)
+            written.append((source, first, last, spark.read.schema(facts.schema).parquet(path).count()))
+            spark.createDataFrame(written[-1:], CHUNK_SCHEMA).write.mode("append").parquet(record)
+        return written
 
     # Sources write separate folders and done records, so they run side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
-        written = [w for w in pool.map(extract, sources) if w is not None]
-    if not written:
-        return spark.createDataFrame([], CHUNK_SCHEMA)
-    result = written[0]
-    for w in written[1:]:
-        result = result.unionByName(w)
-    return result
+        return spark.createDataFrame([row for rows in pool.map(extract, sources) for row in rows], CHUNK_SCHEMA)
 
 
 def historical_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ partition and untouched partitions are never read or written.
 
 from __future__ import annotations
 
+from dataclasses import astuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from skymesh.functions.timefns import utc_month
 from skymesh.operators.dedup import keep_latest
+from skymesh.operators.grid import GridSpec
 from skymesh.operators.quality import duplicate_keys, has_rows
 from skymesh.sinks.replace import replace_output
 from skymesh.session import new_run_dir
@@ -33,6 +35,9 @@ class DuplicateKeyError(ValueError):
 
 def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
     """Whether ``path`` holds a table; with ``schema`` an empty table counts too."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        return False
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         reader.parquet(path).limit(0).collect()
@@ -152,20 +157,25 @@ class GridMismatchError(ValueError):
     """The stored dimension was built on another box or resolution."""
 
 
-def store_dimension(spark: SparkSession, new: DataFrame, grid: DataFrame, res: float,
-                    path: str) -> int:
-    """Upsert the location dimension at ``path``; refuse when stored cell ids
-    mean other coordinates or another resolution than ``grid``."""
+def store_dimension(spark: SparkSession, new: DataFrame, spec: GridSpec, path: str) -> int:
+    """Upsert the location dimension at ``path``, built on the grid ``spec``.
+
+    Cell ids are positions in the grid, so another box or resolution gives them other
+    meanings: the grid is recorded beside the table before its first rows, and a
+    build on any other grid is refused.
+    """
+    record, columns = f"{path}.grid", "lat_min double, lat_max double, lon_min double, lon_max double, res double"
+    if table_exists(spark, record):
+        stored = GridSpec(*spark.read.schema(columns).parquet(record).first())
+        if stored != spec:
+            raise GridMismatchError(f"the dimension is stored for {stored}, not for {spec}")
+    else:
+        if table_exists(spark, path):
+            raise GridMismatchError(f"the dimension at {path} has no record of its grid")
+        grid = spark.createDataFrame([tuple(map(float, astuple(spec)))], columns)
+        grid.write.parquet(record)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        shifted = (stored.join(grid, "cell_id", "left")
-                   .where(F.col("lat").isNull()
-                          | (F.col("latitude") != F.col("lat").cast("float"))
-                          | (F.col("longitude") != F.col("lon").cast("float"))
-                          | (F.col("resolution_deg") != F.lit(res).cast("float"))))
-        if has_rows(shifted):
-            raise GridMismatchError("the stored dimension uses another grid; cell ids differ")
-        merged = upsert_dimension(stored, new)
+        merged = upsert_dimension(spark.read.parquet(path), new)
         replace_output(spark, path, lambda fresh: merged.write.parquet(fresh))
     else:
         new.write.parquet(path)

@@ -136,15 +136,3 @@ def test_range_rules(spark):
     air = [r for r in AIR_QUALITY_RULES if r.column in df.columns]
     got = {r.cell_id: r.rules for r in range_violations(df, air, ["cell_id"]).collect()}
     assert got == {4: ["src_lat", "us_aqi"]}
-
-
-def test_chunk_of_matches_planned_chunks(spark):
-    from skymesh.plans.run_jobs import chunk_of
-    planned = {r.chunk_start: r.chunk_end for r in month_chunks(
-        spark, "2022-05-10", "2023-02-20", 2, ["air_quality"]).collect()}
-    days = spark.range(0, 300).select(
-        F.date_add(F.lit(dt.date(2022, 8, 1)), F.col("id").cast("int")).alias("d"))
-    rows = days.select("d", chunk_of(F.col("d"), "2022-05-10", 2, dt.date(2022, 8, 1))
-                       .alias("c")).where(F.col("d") <= F.lit(dt.date(2023, 2, 20))).collect()
-    for r in rows:
-        assert r.c in planned and r.c <= r.d <= planned[r.c]

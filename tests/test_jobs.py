@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from geo_fixtures import postal_row, ring, write_folder
@@ -90,7 +91,33 @@ def test_historical_extract_resumes(spark, small_root):
     more = run_jobs.run_historical(spark, root, out, "2024-05-01", "2024-08-31", 1,
                                    ("weather",), DEFAULT_RUN, BOX).collect()
     assert [r.chunk_start for r in more] == [dt.date(2024, 8, 1)]
-    assert spark.read.parquet(f"{out}/weather").count() == 72
+    assert spark.read.parquet(f"{out}/weather-1m-20240501").count() == 72
+    # Longer chunks give a whole copy of their own; a shorter range has nothing left to do.
+    redo = run_jobs.run_historical(spark, root, out, "2024-05-01", "2024-08-31", 3, ("weather",),
+                                   DEFAULT_RUN, BOX).collect()
+    assert {(r.chunk_start, r.rows) for r in redo} == {(dt.date(2024, 5, 1), 72), (dt.date(2024, 8, 1), 0)}
+    assert spark.read.parquet(f"{out}/weather-3m-20240501").count() == 72
+    assert run_jobs.run_historical(spark, root, out, "2024-05-01", "2024-06-13", 3, ("weather",),
+                                   DEFAULT_RUN, BOX).count() == 0
+    assert spark.read.parquet(f"{out}/weather-3m-20240501").count() == 72
+
+
+def test_a_stopped_extract_loses_only_the_chunk_at_work(spark, small_root, monkeypatch):
+    root, out = landing(spark, small_root), new_run_dir(spark, "t-stopped")
+    load = run_jobs.load_facts
+
+    def stop_in_july(raw, vars_, cells, request, *args):
+        if request.window.start.month == 7:
+            raise RuntimeError("stopped halfway")
+        return load(raw, vars_, cells, request, *args)
+
+    monkeypatch.setattr(run_jobs, "load_facts", stop_in_july)
+    args = (spark, root, out, "2024-05-01", "2024-08-31", 1, ("weather",), DEFAULT_RUN, BOX)
+    with pytest.raises(RuntimeError):
+        run_jobs.run_historical(*args)
+    monkeypatch.setattr(run_jobs, "load_facts", load)
+    assert [r.chunk_start.month for r in run_jobs.run_historical(*args).collect()] == [7, 8]
+    assert spark.read.parquet(f"{out}/weather-1m-20240501").count() == 72
 
 
 def test_backfill_skips_finished_batches(spark, small_root):

@@ -1,6 +1,7 @@
 """Upsert, accumulate and dimension rules on small hand-built fact rows."""
 
 import datetime as dt
+from dataclasses import replace
 import os
 
 import pytest
@@ -135,8 +136,11 @@ def test_dimension_store_refuses_another_grid(spark, odd_root):
     store = run_jobs.Store(new_run_dir(spark, "t-dim"))
     first = run_jobs.build_grid_master(spark, odd_root, store).count()
     assert run_jobs.build_grid_master(spark, odd_root, store).count() == first
-    with pytest.raises(GridMismatchError):
-        run_jobs.build_grid_master(spark, odd_root, store, DEFAULT_GRID.with_res(1.0))
+    taller, shorter = replace(DEFAULT_GRID, lat_max=40.0), replace(DEFAULT_GRID, lat_max=30.0)
+    for other in (DEFAULT_GRID.with_res(1.0), taller, shorter):  # the last two keep the ids of common cells
+        with pytest.raises(GridMismatchError):
+            run_jobs.build_grid_master(spark, odd_root, store, other)
+    assert spark.read.parquet(store.dimension).count() == first
 
 
 def test_run_log_failure_does_not_raise(spark):
