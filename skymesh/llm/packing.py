@@ -2,53 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections import Counter
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import repeat_ids, slices
-from .token_cache import TokenCache, piece_encoder, tokenizer_json
+from .pieces import column_ids
+from .token_cache import TokenCache, byte_level_encoder, kept, tokenizer_json
 
-#: Several white-space characters together, or one outside ASCII: where these
-#: are absent, a text can be cut before every space without changing a token.
-RUNS = re.compile(r"[ \t\n\r\f\v]{2,}")
-RARE_BLANKS = re.compile(r"[^\S \t\n\r\f\v]")
-
-
-def text_ids(text: str, ids: TokenCache) -> bytes:
-    """Token ids of a text, four bytes each, by a byte-level tokenizer's rules.
-
-    Such a tokenizer keeps a space with the word after it and takes the rest of
-    a run of white space by itself.
-    """
-    if RARE_BLANKS.search(text):
-        return ids.compute(text)
-    parts, start, lead = [], 0, ""
-    line_end = ids["\n"]
-
-    def words(span: str) -> bytes:
-        first, *rest = span.split(" ")
-        return b"".join([ids[first], *map(ids.__getitem__, [" " + w for w in rest])])
-
-    for run in chain(RUNS.finditer(text), [None]):
-        span = lead + text[start:run.start() if run else None]
-        parts.append(line_end.join(map(words, span.split("\n"))))
-        if run is None:
-            break
-        blanks, start = run.group(), run.end()
-        if start == len(text):
-            parts.append(ids[blanks])
-            break
-        parts.append(ids[blanks[:-1]])
-        lead = blanks[-1]
-    return b"".join(parts)
+def special_strings(definition: str) -> str:
+    """Pattern that matches any of a tokenizer's special strings; empty if it has none."""
+    return "|".join(re.escape(token["content"]) for token in json.loads(definition)["added_tokens"])
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -76,17 +48,23 @@ def pack_documents(docs: DataFrame, longest: int = 1024, end_id: int = 0,
     """
     if longest < 1 or longest & longest - 1:
         raise ValueError("longest must be a power of two")
-    definition = docs.sparkSession.sparkContext.broadcast(
-        tokenizer_json(tokenizer_path, "byte_bpe_50k.json"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"definition": tokenizer_json(tokenizer_path, "byte_bpe_50k.json")})
     closing = np.array([end_id], "<u4").tobytes()
 
     def work(batches):
         part, ranks = TaskContext.get().partitionId(), Counter()
-        cache = TokenCache(piece_encoder(definition.value))
-        for batch in slices(batches, limit=1 << 20):
+        definition = shared.value["definition"]
+        encode = kept(shared, "ids", lambda: TokenCache(byte_level_encoder(definition)))
+        special = kept(shared, "special", lambda: special_strings(definition))
+        for batch in slices(batches):
             counts, starts, lengths, pieces, sums, totals, places = [], [], [], [], [], [], []
-            for text in batch.column("text").to_pylist():
-                ids = memoryview(text_ids(text, cache) + closing)
+            texts = batch.column("text")
+            # A special string ends the text before it, so its document is encoded as a whole.
+            whole = pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False) if special else None
+            every, ends = column_ids(texts, encode, whole)
+            for start, end in zip(ends.tolist(), ends[1:].tolist()):
+                ids = memoryview(every[start:end].tobytes() + closing)
                 cuts = binary_lengths(len(ids) // 4, longest)
                 counts.append(len(cuts))
                 at = 0

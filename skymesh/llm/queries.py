@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from skymesh.sources.tables import read_table
 
+from .byte_bpe import decode_ids, encode_texts
 from .decontamination import contaminated_documents
 from .line_dedup import drop_shared_lines
 from .packing import pack_documents
 from .quality_model import score_quality
 from .quality_rules import judge_documents
+from .resampling import draw_like_target
 from .simhash import near_duplicates
 from .substring_dedup import drop_repeated_passages
 from .token_counts import count_tokens
@@ -87,3 +89,17 @@ def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Digest of every document after passages that an earlier document has are cut."""
     return drop_repeated_passages(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document for the benchmark's kind of text, and the rank of the sample drawn by it."""
+    return draw_like_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    decoded = decode_ids(encode_texts(read_table(spark, root, "documents")))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Callable, Mapping
 
+import tiktoken
 from tokenizers import Tokenizer
 
+#: How byte-level tokenizers split a text into words, numbers, marks and blanks.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer_json(path: str | None, name: str) -> str:
     """The definition in ``path``, or in ``name`` of the folder that TOKENIZER_DIR names.
@@ -41,6 +46,47 @@ class TokenCache(dict):
         return value
 
 
+def kept(shared, name: str, make: Callable):
+    """What ``make`` returned when this worker first asked for ``name``.
+
+    ``shared`` is a broadcast dict.  A worker process has one copy of it for all its
+    tasks, so caches in it are filled once for each worker, not for each task.
+    """
+    if name not in shared.value:
+        shared.value[name] = make()
+    return shared.value[name]
+
+
+def byte_level_encoder(definition: str) -> Callable[[bytes], bytes]:
+    """Function from a piece of UTF-8 text to its token ids, four bytes each, by a byte-level BPE tokenizer.
+
+    Pieces with a special string go through the tokenizer itself.  Others go through
+    tiktoken with the same vocabulary, which gives the same ids several times faster; it
+    merges by id, so the definition's merges must be in the order of their ids.
+    """
+    model = json.loads(definition)["model"]
+    vocab, merges = model["vocab"], [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+    made = [vocab[left + right] for left, right in merges]
+    if made != sorted(made):
+        raise ValueError("the tokenizer's merges are not in the order of their ids")
+    # Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    letters = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    tokenizer = Tokenizer.from_str(definition)
+    specials = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token.encode() not in specials}
+    fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(piece: bytes) -> bytes:
+        text = piece.decode()
+        if any(special in piece for special in specials):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", fast.encode_ordinary(text)).tobytes()
+
+    return encode
+
+
 def piece_encoder(definition: str) -> Callable[[str], bytes]:
     """Function from a piece of text to its token ids, four bytes each.
 
