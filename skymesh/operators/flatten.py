@@ -69,12 +69,14 @@ def mismatched_responses(responses: DataFrame, n_vars: int) -> DataFrame:
                       F.transform("series", lambda a: F.size(a)).alias("array_sizes"))
 
 
-def count_mismatched(responses: DataFrame, n_vars: int, counter: Observation) -> DataFrame:
-    """``responses`` unchanged; when they are read, ``counter.get["mismatched"]`` says how
-    many do not match their time axis."""
+def count_mismatched(responses: DataFrame, n_vars: int, counter: Observation | None = None) -> DataFrame:
+    """``responses`` unchanged; reading them counts those that do not match their time axis.
+
+    The count, ``mismatched``, is among the observed metrics of the query that reads
+    them, and in ``counter.get`` after it.  No extra pass is made over the arrays."""
     sized = responses.withColumn("_n", _steps())
     bad = F.col("_n").isNull() | (F.col("_n") < 0) | ~_arrays_fit(n_vars)
-    return sized.observe(counter, F.count_if(bad).alias("mismatched")).drop("_n")
+    return sized.observe(counter or Observation(), F.count_if(bad).alias("mismatched")).drop("_n")
 
 
 def overlaps_window(start_epoch: int, end_epoch: int) -> Column:

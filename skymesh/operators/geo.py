@@ -92,6 +92,21 @@ def polygon_boxes(edges: DataFrame) -> DataFrame:
         F.min("lat1").alias("min_lat"), F.max("lat1").alias("max_lat"))
 
 
+def spread_rows(edges: DataFrame, radius: float = 0.0) -> int:
+    """Rows of the largest table that the joins below make of ``edges`` by spreading them over tiles.
+
+    ``radius`` is how far around an edge points are looked for."""
+    def cells(low, high, tile, reach=0.0):
+        return _cell(high + F.lit(reach), tile) - _cell(low - F.lit(reach), tile) + 1
+
+    lon, lat = [(F.least(f"{c}1", f"{c}2"), F.greatest(f"{c}1", f"{c}2")) for c in ("lon", "lat")]
+    tile = max(radius, OUTLINE_TILE_DEG)
+    tiled = edges.agg(F.sum(cells(*lat, EDGE_BAND_DEG)), F.sum(cells(*lon, tile, radius) * cells(*lat, tile, radius))).first()
+    boxes = polygon_boxes(edges).agg(F.sum(
+        cells(F.col("min_lon"), F.col("max_lon"), BOX_TILE_DEG) * cells(F.col("min_lat"), F.col("max_lat"), BOX_TILE_DEG))).first()
+    return max(n or 0 for n in (*tiled, *boxes))
+
+
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skymesh.operators import geo
 from skymesh.operators.grid import (DEFAULT_GRID, CELLS_PER_REQUEST, GridSpec, grid_generate,
                                     keep_ids, request_batches, summarize)
+from skymesh.operators.joins import MAX_BROADCAST_CELLS
 from skymesh.session import work_root
 from skymesh.sources.boundaries import polygon_names, ring_edges
 from skymesh.sources.catalog import AIR_QUALITY
@@ -30,6 +31,8 @@ POSTAL_TILE_DEG = 0.625
 DEFAULT_BUFFER_DEG = 0.5
 # Edge tables up to this many rows are broadcast to the point side (a few tens of MB).
 MAX_BROADCAST_EDGES = 500_000
+# Tasks that share the rows of one source coordinate when labels are too many to broadcast.
+COORDINATE_PARTS = 16
 
 
 @dataclass
@@ -52,8 +55,8 @@ class Geography:
 
     @cached_property
     def small_edges(self) -> bool:
-        """Whether the edge table is small enough to broadcast; checked by counting it."""
-        return self.edges.count() <= MAX_BROADCAST_EDGES
+        """Whether the edges, spread over tiles for the joins, are few enough to broadcast."""
+        return geo.spread_rows(self.edges) <= MAX_BROADCAST_EDGES
 
     @cached_property
     def names(self) -> DataFrame:
@@ -131,8 +134,8 @@ class GridGeography:
             return self.mask
         outside = self.grid.join(self.kept_ids, "cell_id", "left_anti").select(
             F.col("cell_id").alias("pid"), F.col("lon").alias("px"), F.col("lat").alias("py"))
-        near = geo.points_near_segments(outside, self.geo_.outline, buffer,
-                                        small_segments=self.geo_.small_edges)
+        small = geo.spread_rows(self.geo_.edges, buffer) <= MAX_BROADCAST_EDGES
+        near = geo.points_near_segments(outside, self.geo_.outline, buffer, small_segments=small)
         ids = self.kept_ids.unionByName(near.select(F.col("pid").alias("cell_id")))
         return self.grid.join(ids, "cell_id", "left_semi")
 
@@ -288,21 +291,29 @@ def geo_enrich(spark: SparkSession, root: str) -> DataFrame:
                               source_coordinates(_aq_extracts(spark, root)))
 
 
-def attach_labels(rows: DataFrame, labels: DataFrame, lineage=("data_type", "pipeline_run_id",
-                                                               "insertion_id", "inserted_at")
-                  ) -> DataFrame:
+def attach_labels(rows: DataFrame, labels: DataFrame, small: bool = False,
+                  lineage=("data_type", "pipeline_run_id", "insertion_id", "inserted_at")) -> DataFrame:
     """Left-join coordinate labels to every row and keep lineage columns last.
 
-    The labels table holds one row per distinct coordinate, computed once,
-    however many fact rows share the coordinate.
+    ``labels`` has one row per distinct coordinate; ``small`` says that they are
+    few enough to broadcast.  Otherwise each coordinate's rows are dealt over
+    ``COORDINATE_PARTS`` tasks, as one crowded cell may hold most of them, and rows
+    without a coordinate, which match nothing, are dealt with them.
     """
-    joined = rows.join(labels, ["src_lat", "src_lon"], "left")
+    names, key = ["state", "district", "pincode"], ["src_lat", "src_lon"]
+    if small:
+        joined = rows.join(F.broadcast(labels), key, "left")
+    else:
+        part = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in key]), F.lit(COORDINATE_PARTS))
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COORDINATE_PARTS - 1).cast("long")))
+        joined = rows.withColumn("part", part).join(labels.withColumn("part", copies), [*key, "part"], "left")
     body = [c for c in rows.columns if c not in lineage]
-    return joined.select(*body, "state", "district", "pincode", *lineage)
+    return joined.select(*body, *names, *lineage)
 
 
 def lineage_last(spark: SparkSession, root: str) -> DataFrame:
     """Every extract row with location labels, lineage columns last."""
     rows = _aq_extracts(spark, root)
-    labels = enrich_coordinates(Geography(spark, root), source_coordinates(rows))
-    return attach_labels(rows, labels)
+    work_root(spark)
+    labels = enrich_coordinates(Geography(spark, root), source_coordinates(rows)).checkpoint()
+    return attach_labels(rows, labels, small=labels.count() <= MAX_BROADCAST_CELLS)

@@ -88,14 +88,11 @@ def load_facts(raw: DataFrame, vars_: list[Variable], cells: DataFrame, request:
     """Stamped fact rows of one source, data type and window, for the given cells.
 
     Filters on data type, landing time and the response's time axis reach the
-    Parquet scan, and only responses meeting the window are exploded.  ``counter``
-    gets the number of requested responses whose arrays do not fit their time axis,
-    counted while the rows are loaded.
+    Parquet scan, and only responses meeting the window are exploded.  The load counts
+    requested responses whose arrays do not fit their time axis, for ``counter`` if given.
     """
     lo, hi = window_bounds(request)
-    requested = requested_responses(raw, request)
-    if counter is not None:
-        requested = count_mismatched(requested, len(vars_), counter)
+    requested = count_mismatched(requested_responses(raw, request), len(vars_), counter)
     picked = semi_join_cells(requested, cells, spec)
     rows = flatten_responses(picked, vars_, keep=("landed_at", "start_s"))
     rows = rows.where((F.col("valid_time") >= instant(lo)) & (F.col("valid_time") < instant(hi)))
@@ -127,7 +124,6 @@ def run_load(spark: SparkSession, root: str, request: LoadRequest,
              cells: DataFrame | None = None) -> DataFrame:
     vars_ = source_variables(spark, root, request.source)
     raw = responses(spark, root, request.source)
-    report_mismatches(requested_responses(raw, request), vars_, request.source)
     cells = _masked_cells(spark, root, spec) if cells is None else cells
     return load_facts(raw, vars_, cells, request, run, spec)
 
@@ -161,20 +157,17 @@ def air_quality_forecast_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 def hourly_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Every landed air-quality response as typed hourly rows, with data_type and landed_at.
 
-    Responses whose arrays do not fit their axis yield nothing and are logged."""
+    Responses whose arrays do not fit their axis yield nothing and are counted."""
     vars_ = source_variables(spark, root, AIR_QUALITY)
-    raw = responses(spark, root, AIR_QUALITY)
-    report_mismatches(raw, vars_, AIR_QUALITY)
-    return flatten_responses(raw, vars_)
+    return flatten_responses(count_mismatched(responses(spark, root, AIR_QUALITY), len(vars_)), vars_)
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
     """The flattened weather rows of all landed responses as one frame; responses
-    whose arrays do not fit their axis yield nothing and are logged."""
+    whose arrays do not fit their axis yield nothing and are counted."""
     vars_ = source_variables(spark, root, WEATHER)
-    raw = responses(spark, root, WEATHER)
-    report_mismatches(raw, vars_, WEATHER)
-    return flatten_responses(raw, vars_, keep=("data_type",))
+    return flatten_responses(count_mismatched(responses(spark, root, WEATHER), len(vars_)), vars_,
+                             keep=("data_type",))
 
 
 def lineage_stamp(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

@@ -452,18 +452,13 @@ def run_log_append(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def incremental_upsert_stream(spark: SparkSession, root: str,
                               spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Landed air-quality responses streamed into a fact table in a new store."""
-    from skymesh.sources.tables import table_path
     from skymesh.streaming.upsert_stream import read_stream_table, run_upsert_stream
     vars_ = source_variables(spark, root, AIR_QUALITY)
     cells = GridGeography(Geography(spark, root), spec).mask.select("cell_id")
     store = _fresh_store(spark, "stream")
-    landed = table_path(root, "air_responses")
-    static = spark.read.parquet(landed)
-    files = static.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(landed.rstrip("/"))
-    # A table landed as one file is streamed from its folder, filtered to its name.
-    source_path, glob = (root, "air_responses.parquet") if single_file else (landed, None)
+    # As a pattern the path stands for one file as well as for a folder of them.
+    landed = f"{root.rstrip('/')}/{{air_responses.parquet}}"
     table = store.facts(AIR_QUALITY)
-    run_upsert_stream(spark, source_path, static.schema, vars_, AIR_QUALITY, cells, table,
-                      f"{store.root}/_checkpoint", spec, file_glob=glob)
+    run_upsert_stream(spark, landed, responses(spark, root, AIR_QUALITY).schema, vars_, AIR_QUALITY, cells,
+                      table, f"{store.root}/_checkpoint", spec)
     return read_stream_table(spark, table, vars_)

@@ -3,9 +3,9 @@
 Fact tables are partitioned by ``data_type`` and the UTC month of
 ``valid_time``.  Both follow from the key, so a row never changes partition,
 and an upsert rewrites only the partitions its batch touches: the merged
-partitions are first written to a staging folder, then swapped in with
-dynamic partition overwrite, so a failed merge never leaves a half-written
-partition and untouched partitions are never read or written.
+partitions are written once, to a staging folder, and then moved into place,
+so a failed merge never leaves a half-written partition and untouched
+partitions are never read or written.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from skymesh.functions.timefns import utc_month
 from skymesh.operators.dedup import keep_latest
 from skymesh.operators.grid import GridSpec
 from skymesh.operators.quality import duplicate_keys, has_rows
-from skymesh.sinks.replace import replace_output
+from skymesh.sinks.replace import finish_replacing, replace_output, replace_partitions
 from skymesh.session import new_run_dir
 from skymesh.sources.catalog import FACT_KEY
 
@@ -51,16 +51,27 @@ def _partitioned(df: DataFrame) -> DataFrame:
 
 
 def read_facts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Stored facts with the declared schema and column order."""
+    """Stored facts with the declared schema and column order, after any merge that a stop left half done."""
+    finish_replacing(spark, path)
     full = T.StructType([f for f in schema.fields]
                         + [T.StructField("valid_month", T.DateType(), True)])
     return spark.read.schema(full).parquet(path)
 
 
-def _swap_in(spark: SparkSession, staged_path: str, path: str, schema: T.StructType) -> None:
-    staged = read_facts(spark, staged_path, schema)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+def touched_partitions(batch: DataFrame) -> list[str]:
+    """The partitions that ``batch`` has rows for: at most one per data type and month."""
+    return [row.part for row in batch.select(_partition_name().alias("part")).distinct().collect()]
+
+
+def _partition_name():
+    return F.concat_ws("/", *PARTITION_COLUMNS)
+
+
+def _write_merged(spark: SparkSession, merged: DataFrame, path: str) -> None:
+    """Write merged partitions once, beside the table, and put them in the old ones' place."""
+    staged = new_run_dir(spark, "upsert-staging")
+    _partitioned(merged).write.partitionBy(*PARTITION_COLUMNS).parquet(staged)
+    replace_partitions(spark, path, staged, len(PARTITION_COLUMNS))
 
 
 def write_facts(df: DataFrame, path: str) -> None:
@@ -92,15 +103,10 @@ def upsert_facts(spark: SparkSession, batch: DataFrame, path: str, schema: T.Str
                                  for c in columns], "valid_month")
         full.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
         return read_facts(spark, path, schema).count()
-    # The partitions a merge touches: at most one per data type and month.
-    touched = incoming.select(*PARTITION_COLUMNS).distinct().collect()
+    touched = touched_partitions(incoming)
     if not touched:
         return read_facts(spark, path, schema).count()
-    in_touched = F.lit(False)
-    for row in touched:
-        in_touched = in_touched | ((F.col("data_type") == row["data_type"])
-                                   & (F.col("valid_month") == row["valid_month"]))
-    stored = read_facts(spark, path, schema).where(in_touched).drop("valid_month")
+    stored = read_facts(spark, path, schema).where(_partition_name().isin(touched)).drop("valid_month")
     s = stored.select(*[F.col(c).alias("s_" + c) if c not in key else F.col(c) for c in columns])
     b = batch.select(*[F.col(c).alias("b_" + c) if c not in key else F.col(c)
                        for c in batch.columns], F.lit(True).alias("_in_batch"))
@@ -114,9 +120,7 @@ def upsert_facts(spark: SparkSession, batch: DataFrame, path: str, schema: T.Str
                           .otherwise(F.col("s_" + c)).alias(c))
         else:
             merged.append(F.col("s_" + c).alias(c))
-    staged_path = new_run_dir(spark, "upsert-staging")
-    _partitioned(joined.select(*merged)).write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path)
-    _swap_in(spark, staged_path, path, schema)
+    _write_merged(spark, joined.select(*merged), path)
     return read_facts(spark, path, schema).count()
 
 
@@ -190,23 +194,26 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, schema: T.St
     result does not depend on how rows were split into batches.  Only the
     partitions the batch touches are read and rewritten."""
     columns = [f.name for f in schema.fields]
-    incoming = keep_latest(batch.select(*columns), list(key), order)
+    # Listed for its partitions and then merged: evaluate the batch once.
+    incoming = keep_latest(batch.select(*columns), list(key), order).persist()
+    try:
+        return _merge_latest(spark, incoming, path, schema, order, key)
+    finally:
+        incoming.unpersist()
+
+
+def _merge_latest(spark: SparkSession, incoming: DataFrame, path: str, schema: T.StructType,
+                  order: list[str], key) -> int:
+    columns = incoming.columns
     if not table_exists(spark, path, schema):
         write_facts(incoming, path)
         return read_facts(spark, path, schema).count()
-    parts = _partitioned(incoming)
-    touched = parts.select(*PARTITION_COLUMNS).distinct().collect()
+    touched = touched_partitions(_partitioned(incoming))
     if not touched:
         return read_facts(spark, path, schema).count()
-    in_touched = F.lit(False)
-    for row in touched:
-        in_touched = in_touched | ((F.col("data_type") == row["data_type"])
-                                   & (F.col("valid_month") == row["valid_month"]))
-    stored = read_facts(spark, path, schema).where(in_touched).select(*columns)
+    stored = read_facts(spark, path, schema).where(_partition_name().isin(touched)).select(*columns)
     rows = (stored.withColumn("_is_new", F.lit(False))
             .unionByName(incoming.withColumn("_is_new", F.lit(True))))
     merged = keep_latest(rows, list(key), list(order) + ["_is_new"]).drop("_is_new")
-    staged_path = new_run_dir(spark, "upsert-staging")
-    _partitioned(merged).write.partitionBy(*PARTITION_COLUMNS).parquet(staged_path)
-    _swap_in(spark, staged_path, path, schema)
+    _write_merged(spark, merged, path)
     return read_facts(spark, path, schema).count()

@@ -23,6 +23,8 @@ from skymesh.sources.catalog import DATA_TYPES, LEAD_COLUMNS, Variable, fact_sch
 
 # Hidden column of the streamed table: start of the response a row came from.
 START_COLUMN = "response_start_s"
+# Landed files merged at once, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 
 def stream_table_schema(vars_: list[Variable]) -> T.StructType:
@@ -50,19 +52,15 @@ def landed_fact_rows(responses: DataFrame, vars_: list[Variable], source: str,
 def run_upsert_stream(spark: SparkSession, landing: str, response_schema: T.StructType,
                       vars_: list[Variable], source: str, cells: DataFrame, table: str,
                       checkpoint: str, spec: GridSpec = DEFAULT_GRID,
-                      files_per_batch: int | None = None, file_glob: str | None = None) -> int:
+                      files_per_batch: int = FILES_PER_BATCH) -> int:
     """Process every landed file not yet processed, then stop; returns the table's rows.
 
     The stream's checkpoint records which files were consumed, so a restart
     resumes where it stopped.
     """
     schema = stream_table_schema(vars_)
-    reader = spark.readStream.schema(response_schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(landing)
+    stream = (spark.readStream.schema(response_schema).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(landing))
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         rows = landed_fact_rows(batch, vars_, source, cells, spec)
