@@ -39,21 +39,23 @@ class ItemIndex:
     term's greatest share there.
     """
 
-    def __init__(self, items: list[tuple], max_blocks: int = 32):
+    def __init__(self, items: list[tuple], in_items: dict[str, int], n_items: int, mean: float,
+                 max_blocks: int = 32):
+        """Index ``items(key, question, answer)``, which may be a part of the benchmark.
+
+        ``in_items`` says in how many of all its ``n_items`` items a word is, ``mean`` how long these are."""
         self.items = [(key, shingles(words_of(q)), words_of(a)) for key, q, a in items]
         texts = [words_of(q) + words_of(a) for _, q, a in items]
         self.reach = max(map(len, texts))
         counts = [Counter(t) for t in texts]
-        in_items = Counter(w for c in counts for w in c)
-        self.terms = {w: i for i, w in enumerate(in_items)}
-        mean = sum(map(len, texts)) / len(texts)
+        self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
         self.block = -(-len(items) // max_blocks) if len(items) > 8 * max_blocks else 8
         self.bounds = np.zeros((len(self.terms), -(-len(items) // self.block)), np.float32)
         self.postings: list[dict[int, list]] = [{} for _ in range(self.bounds.shape[1])]
         for item, (count, text) in enumerate(zip(counts, texts)):
             weights = {}
             for w, n in count.items():
-                rarity = math.log(1 + (len(items) - in_items[w] + 0.5) / (in_items[w] + 0.5))
+                rarity = math.log(1 + (n_items - in_items[w] + 0.5) / (in_items[w] + 0.5))
                 weights[w] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
             total = sum(weights.values())
             for w, weight in weights.items():
@@ -125,26 +127,44 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, threshold: float =
     A missing question or answer is not checked; items without any word, and
     NULL or empty texts, match nothing.  Repeated rows give repeated results.
 
-    The index travels with the job, in shards of at most ``shard_items`` items, with one
-    pass over the documents for each.
+    The index travels with the job, in shards of at most about ``shard_items`` items, with one
+    pass over the documents for each.  Words are weighed by the whole benchmark, so shards change
+    no result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     rows = items.select(F.col("item_id").cast("long"), "question", "answer")
     shards = max(1, -(-rows.count() // shard_items))
-    result = None
-    for shard in range(shards):
-        part = rows if shards == 1 else rows.where(
-            F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard)
-        own = [tuple(r) for r in part.collect() if words_of(r.question) or words_of(r.answer)]
-        own.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
-        found = texts.mapInArrow(_search(ItemIndex(own), threshold, overlap), schema) \
-            if own else spark.createDataFrame([], schema)
-        result = found if result is None else result.union(found)
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)))
+    words = rows.mapInArrow(_item_words, "shard long, word string, n long").checkpoint()
+    n_items, mean = words.where("word IS NULL").agg(F.count("*"), F.avg("n")).first()
+    in_items = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
+    result = spark.createDataFrame([], schema)
+    for shard in range(shards if n_items else 0):
+        own = [tuple(r)[:3] for r in rows.where(F.col("shard") == shard).collect()
+               if words_of(r.question) or words_of(r.answer)]
+        if own:
+            own.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
+            known = in_items.join(words.where(F.col("shard") == shard).select("word"), "word", "left_semi").collect()
+            index = ItemIndex(own, {r.word: r.n for r in known}, n_items, mean)
+            result = result.union(texts.mapInArrow(_search(index, threshold, overlap), schema))
     return result
 
 
+def _item_words(batches):
+    """Each word of an item once, and a row without a word for the item's length."""
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            words = words_of(row["question"]) + words_of(row["answer"])
+            if words:
+                found += [(row["shard"], None, len(words)), *((row["shard"], w, 1) for w in dict.fromkeys(words))]
+        columns = list(zip(*found)) or [(), (), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
+                                          pa.array(columns[2], pa.int64())], ["shard", "word", "n"])
+
+
 def _search(index: ItemIndex, threshold: float, overlap: float):
     def work(batches):
         for batch in slices(batches):

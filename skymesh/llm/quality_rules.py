@@ -56,39 +56,53 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _long(F.coalesce(covered, F.lit(0))).alias("n_repeat_words")).alias("m"))
 
 
-def depleted_documents(docs: DataFrame, max_documents: int = 10, max_lost: float = 0.8,
-                       id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``(doc_id, lost)`` for documents that consist mostly of lines their host repeats.
+def host_repeated_lines(docs: DataFrame, max_documents: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                        host_col: str = "source") -> DataFrame:
+    """``(doc_id, total, at, n)``: the lines above the limit, by position, with their and the document's length.
 
     A line is above the limit if more than ``max_documents`` documents of its
     host hold it, however many documents the host has.  Such lines go from every
-    document but the first of the host (least id) that has them, and a document
-    that loses more than ``max_lost`` of its characters is depleted.  Lines
-    compare trimmed and in lower case.
-
-    Rows without an id count for others but are never depleted; a NULL host is
-    a host of its own.  Rows that repeat an id count as further documents for
-    the limit and lose their lines once.
+    document but the first of the host (least id) that has them.  Lines compare
+    trimmed and in lower case.
     """
     lines = F.filter(F.transform(
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"),
-        lambda x: F.lower(F.btrim(x, F.lit(BLANKS)))), lambda x: x != "")
+        lambda x, i: F.struct(F.lower(F.btrim(x, F.lit(BLANKS))).alias("x"), i.alias("at"))), lambda x: x.x != "")
     held = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
-        F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("k"), F.length(x).alias("n"))
+        F.transform(lines, lambda x: F.struct(F.xxhash64(x.x).alias("k"), F.length(x.x).alias("n"), x.at.alias("at"))
                     ).alias("lines"))
     above = (held.select("doc_id", "host", F.explode(F.array_distinct("lines.k")).alias("k"))
              .groupBy("host", "k").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first"))
              .where(F.col("n_docs") > max_documents).select("host", "k", "first"))
     total = F.aggregate("lines.n", F.lit(0), lambda a, n: a + n)
-    spots = held.select("doc_id", "host", total.alias("total"), F.posexplode("lines").alias("at", "line"))
-    return (spots.select("doc_id", "host", "total", "at", "line.k", "line.n")
-            .join(above, ["host", "k"]).where("doc_id > first")
-            .select("doc_id", "total", "at", "n").distinct()
+    spots = held.select("doc_id", "host", total.alias("total"), F.explode("lines").alias("line"))
+    return (spots.select("doc_id", "host", "total", "line.*")
+            .join(above, ["host", "k"]).where("doc_id > first").select("doc_id", "total", "at", "n").distinct())
+
+
+def depleted_documents(docs: DataFrame, max_lost: float = 0.5, **limits) -> DataFrame:
+    """``(doc_id, lost)`` for documents that lose more than ``max_lost`` of their characters with the
+    lines above the limit (see ``host_repeated_lines``, which takes ``limits``).
+
+    Rows without an id count for others but are never depleted; a NULL host is
+    a host of its own.  Rows that repeat an id count as further documents for
+    the limit and lose their lines once.
+    """
+    return (host_repeated_lines(docs, **limits)
             .groupBy("doc_id").agg((F.sum("n") / F.max("total")).alias("lost"))
             .where(F.col("lost") > max_lost))
 
 
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
+    """``docs`` with all columns, their texts without the lines above the limit."""
+    gone = host_repeated_lines(docs, id_col=id_col, text_col=text_col, **limits).groupBy(
+        F.col("doc_id").alias(id_col)).agg(F.collect_set("at").alias("gone"))
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
+    return docs.join(gone, id_col, "left").withColumn(
+        text_col, F.when(F.isnull("gone"), F.col(text_col)).otherwise(kept)).select(docs.columns)
+
+
 def base_failure(min_words: int, max_repeated: int) -> Column:
     """Whether the measures ``m`` show too few words, or too large a percentage in repeated windows."""
     return ((F.col("m.n_words") < min_words)

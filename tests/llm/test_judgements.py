@@ -1,11 +1,13 @@
 """URL verdicts, quality scores, benchmark leaks and archive audits on rows made up for the tests."""
 
+import random
+
 import pytest
 
 from skymesh.llm.decontamination import contaminated_documents
 from skymesh.llm.fixity import audit_replicas
 from skymesh.llm.quality_model import score_quality
-from skymesh.llm.quality_rules import judge_documents
+from skymesh.llm.quality_rules import judge_documents, without_repeated_lines
 from skymesh.llm.queries import URL_RULES
 from skymesh.llm.url_filter import judge_urls
 
@@ -41,6 +43,8 @@ def test_lines_that_a_host_repeats_reject_a_document(spark, others):
     rows += [(5000, notice.upper(), "a"), (5001, notice, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert [(r.doc_id, r.base_failed) for r in judge_documents(docs).where("NOT kept").collect()] == [(5000, False)]
+    texts = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert texts == {r[0]: "" if r[0] == 5000 else own[r[0]] if 0 < r[0] < 11 else r[1] for r in rows}
 
 
 def test_quality_follows_similar_documents(spark):
@@ -63,6 +67,21 @@ def test_contained_items_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()] == [(1, 7)]
 
 
+def test_shards_change_no_leak(spark):
+    # Made-up questions that share some words, so that rarity matters.
+    draw, common = random.Random(2), [f"common{i}" for i in range(40)]
+    items = [(i, " ".join(draw.choices(common, k=8) + [f"own{i}x{j}" for j in range(4)]), f"answer{i} {draw.choice(common)}")
+             for i in range(60)]
+    texts = [" ".join([*draw.choices(common, k=50), q, a if i % 3 else "no", *draw.choices(common, k=50)]) for i, q, a in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    whole, cut = [{(r.doc_id, r.item_id): r.score for r in contaminated_documents(docs, table, shard_items=n).collect()}
+                  for n in (100, 7)]
+    assert len(whole) >= 40 and cut.keys() == whole.keys()
+    assert cut == pytest.approx(whole)
+    assert contaminated_documents(docs, table.limit(0)).count() == contaminated_documents(docs.limit(0), table).count() == 0
+
+
 def test_audit_names_each_damaged_record(spark):
     rows = [(f"a{i % 2}", i * 50_000, bytes([i % 250]) * 9) for i in range(60)]
     copy = [r for r in rows if r[1] != 100_000] + [("a0", 7, b"new"), rows[5]]
