@@ -6,7 +6,7 @@ import base64
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import count
 
@@ -76,7 +76,7 @@ def rank_lookup(table: dict) -> Callable[[bytes], int | None]:
     return rank
 
 
-def merge_bytes(word: bytes, rank: Callable[[bytes], int | None]) -> list[int]:
+def merge_bytes(word: bytes, ranks: Mapping[bytes, int | None]) -> list[int]:
     """Ids of a word that is no token: neighbours merge in order of rank, then from the left.
 
     Parts are linked by where the next one begins.  The heap keeps pairs by rank; one whose
@@ -85,34 +85,34 @@ def merge_bytes(word: bytes, rank: Callable[[bytes], int | None]) -> list[int]:
     size = len(word)
     after = [*range(1, size + 1), size]
     before = [*range(-1, size)]
-    pairs = [(r, i, i + 2) for i in range(size - 1) if (r := rank(word[i:i + 2])) is not None]
+    ids = {}
+    pairs = [(r, i, i + 2) for i in range(size - 1) if (r := ranks[word[i:i + 2]]) is not None]
     heapify(pairs)
     while pairs:
-        _, left, end = heappop(pairs)
+        merged, left, end = heappop(pairs)
         right = after[left]
         if not right or right == size or after[right] != end:
             continue
-        after[left], after[right] = end, 0
+        after[left], after[right], ids[left] = end, 0, merged
         before[end] = left
-        for first in (before[left], left):
-            if first >= 0 and after[first] < size:
-                stop = after[after[first]]
-                if (r := rank(word[first:stop])) is not None:
-                    heappush(pairs, (r, first, stop))
-    ids, start = [], 0
+        if end < size and (r := ranks[word[left:after[end]]]) is not None:
+            heappush(pairs, (r, left, after[end]))
+        if left and (r := ranks[word[before[left]:end]]) is not None:
+            heappush(pairs, (r, before[left], end))
+    found, start = [], 0
     while start < size:
-        ids.append(rank(word[start:after[start]]))
+        found.append(ids[start] if start in ids else ranks[word[start:start + 1]])
         start = after[start]
-    return ids
+    return found
 
 
 def piece_ids(table: dict, pattern: str) -> TokenCache:
-    """Ids, four bytes each, by piece of UTF-8 text; pieces and their words are remembered."""
-    rank, split = rank_lookup(table), regex.compile(pattern).findall
+    """Ids, four bytes each, by piece of UTF-8 text; pieces, words and parts of words are remembered."""
+    ranks, split = TokenCache(rank_lookup(table)), regex.compile(pattern).findall
 
     def word_ids(word: str) -> bytes:
-        whole = rank(data := word.encode())
-        return array("I", merge_bytes(data, rank) if whole is None else [whole]).tobytes()
+        whole = ranks.compute(data := word.encode())
+        return array("I", merge_bytes(data, ranks) if whole is None else [whole]).tobytes()
 
     words = TokenCache(word_ids)
     return TokenCache(lambda piece: b"".join([words[word] for word in split(piece.decode())]))
