@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Rows of one block (as a power of two): the most that one task sorts together.
-BLOCK_BITS = 20
+#: Rows that one task sorts together, as powers of two: a thousandth of all, within these bounds.
+LEAST_BLOCK, LARGEST_BLOCK = 10, 20
 
 
 def radix_ranks(rows: DataFrame, keys: list[str], digit_bits: int = 11) -> DataFrame:
@@ -20,21 +20,22 @@ def radix_ranks(rows: DataFrame, keys: list[str], digit_bits: int = 11) -> DataF
     are even, so no digit, however common, fills a task.  Rows equal in all keys
     keep the order they are read in.
 
-    Each pass is checkpointed; one starts again from the last.  Offsets take a row for each
-    digit and block, about a thousandth of the data.
+    Each pass is checkpointed; a lost executor costs the pass at work.  Offsets take a row for
+    each digit and block.
     """
-    most = rows.agg(*[F.max(k).alias(k) for k in keys]).first()
+    most = rows.agg(F.count("*").alias("rows"), *[F.max(k).alias(k) for k in keys]).first()
+    block = min(LARGEST_BLOCK, max(LEAST_BLOCK, (most["rows"] // 1000).bit_length()))
     rows = rows.withColumn("place", F.monotonically_increasing_id()).checkpoint()
     for key in reversed(keys):
         for shift in range(0, max(1, (most[key] or 0).bit_length()), digit_bits):
-            rows = counting_pass(rows, F.shiftright(key, shift).bitwiseAND((1 << digit_bits) - 1)).checkpoint()
+            rows = counting_pass(rows, F.shiftright(key, shift).bitwiseAND((1 << digit_bits) - 1), block).checkpoint()
     return rows
 
 
-def counting_pass(rows: DataFrame, digit) -> DataFrame:
+def counting_pass(rows: DataFrame, digit: Column, block_bits: int) -> DataFrame:
     """One stable counting sort of ``rows`` by ``digit``; ``place`` is the order before and after."""
     columns = [c for c in rows.columns if c != "place"]
-    rows = rows.withColumns({"digit": digit, "block": F.shiftright("place", BLOCK_BITS)})
+    rows = rows.withColumns({"digit": digit, "block": F.shiftright("place", block_bits)})
     sizes = rows.groupBy("digit", "block").agg(F.count("*").alias("n"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     # The window without a key sees one row for each digit.

@@ -22,7 +22,7 @@ TEXTS = [None, "", "...", "One", "Two WORDS", "a-b_c1 Über 中文", f"near {LON
 
 @pytest.mark.parametrize("bits", [3, 11])
 def test_radix_ranks(spark, monkeypatch, bits):
-    monkeypatch.setattr(radix_sort, "BLOCK_BITS", 5)
+    monkeypatch.setattr(radix_sort, "LEAST_BLOCK", 5)
     draw = random.Random(bits)
     rows = [(draw.choice([0, 0, 0, 7, draw.randrange(3000)]), i) for i in range(1000)]
     draw.shuffle(rows)
