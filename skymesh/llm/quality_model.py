@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,10 @@ PUNCTUATION = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 KINDS = 40
 LONGEST_WORD = 24
 SIZES = 32
-TERMS = KINDS * KINDS + LONGEST_WORD + SIZES + 2
+SHAPES = KINDS * KINDS + LONGEST_WORD + SIZES + 2
+WORDS = 1024
+#: Share of a text's words beside its shape.
+WORD_WEIGHT = 0.02
 
 
 def _kinds() -> bytes:
@@ -34,10 +39,11 @@ def term_vector(text: bytes | None) -> np.ndarray:
     """Shares of a text's terms, square-rooted.
 
     Terms are pairs of neighbouring character kinds, word lengths, words that
-    repeat the one before or any earlier one, and the magnitude of the text's size.
+    repeat the one before or any earlier one, the magnitude of the text's size, and
+    the text's different words, hashed.
     """
     text = text or b""
-    terms = np.zeros(TERMS, np.float32)
+    terms = np.zeros(SHAPES, np.float32)
     kinds = np.frombuffer(text.translate(KIND_OF), np.uint8).astype(np.int64)
     if len(kinds) > 1:
         terms[:KINDS * KINDS] = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS)
@@ -46,10 +52,13 @@ def term_vector(text: bytes | None) -> np.ndarray:
     lengths = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), LONGEST_WORD - 1)
     terms[at:at + LONGEST_WORD] = np.bincount(lengths, minlength=LONGEST_WORD)
     terms[-2] = sum(map(bytes.__eq__, words, words[1:]))
-    terms[-1] = len(words) - len(set(words))
+    different = set(words)
+    terms[-1] = len(words) - len(different)
     terms /= max(len(kinds) - 1, 1)
     terms[at + LONGEST_WORD + min(len(text).bit_length(), SIZES - 1)] = 0.002
-    return np.sqrt(terms)
+    hashes = np.fromiter(map(crc32, different), np.int64, len(different)) % WORDS
+    held = np.bincount(hashes, minlength=WORDS) * (WORD_WEIGHT / max(len(different), 1))
+    return np.sqrt(np.concatenate([terms, held]).astype(np.float32))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -59,8 +68,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def fit_space(terms: np.ndarray, dimensions: int) -> np.ndarray:
     """Latent-semantic projection of term vectors: weights by rarity, then the leading axes."""
     rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 0.1
-    axes = np.linalg.svd(_unit(terms * rarity), full_matrices=False)[2][:dimensions]
-    return (rarity[:, None] * axes.T).astype(np.float32)
+    weighted = _unit(terms * rarity)
+    # The leading axes of the rows are those of the terms' products, a matrix of fixed size.
+    axes = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1][:, :dimensions]
+    return (rarity[:, None] * axes).astype(np.float32)
 
 
 def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:

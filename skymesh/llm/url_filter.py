@@ -122,15 +122,16 @@ def score_urls(urls: DataFrame, order: int) -> DataFrame:
             .select("row", F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, allowed_loss: float = 0.01,
+               id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages``.
 
     The longest rule that fits decides.  The URLs that rules decide also train
     one character model for allowed and one for blocked URLs; ``score`` is the
     difference of their log-likelihoods per character, NULL where a rule decides.
-    Any other URL is blocked if it scores below 0 and below every URL that a
-    rule allows.
+    Any other URL is blocked if it scores below 0 and below all but the share
+    ``allowed_loss`` of the URLs that a rule allows, so no single odd URL sets the
+    threshold.
 
     Models see neither the end of the host nor the start of the path that rules
     look at (see ``unruled_parts``).  Hosts are dealt into two halves, and each
@@ -151,7 +152,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, id_col: str
         F.col("found.allow").alias("allow"), "text", "half").checkpoint()
     scores = score_urls(parts, order).checkpoint()
     scored = parts.join(scores, "row", "left")
-    threshold = min(0.0, scored.where("allow").agg(F.min("score")).first()[0] or 0.0)
+    lowest = F.percentile_approx("score", allowed_loss, 10_000)
+    threshold = min(0.0, scored.where("allow").agg(lowest).first()[0] or 0.0)
     allowed = F.coalesce("allow", F.col("score") >= threshold)
     return scored.select(
         "page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"),

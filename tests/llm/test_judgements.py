@@ -35,6 +35,20 @@ def test_a_blocked_section_does_not_block_its_domain(spark):
     assert {r.host for r in judged if r.verdict == "block"} == {f"zzq{i}-xxjq.example.com" for i in range(20)}
 
 
+def test_one_odd_allowed_url_does_not_move_the_threshold(spark):
+    # Host names made up for the test: one allowed page is on a host like those of blocked pages.
+    urls = [f"http://{a}{b}{c}.example.{section}/1.html" for a in ("river", "stone", "cloud", "field")
+            for b in ("side", "view", "gate", "land", "mark") for c in ("", "er", "ing", "s", "ed")
+            for section in ("net/en", "com/en")]
+    urls += [f"http://zzq{i}-xxjq.example.{section}/1.html" for i in range(20) for section in ("com/de", "com/en")]
+    urls += ["http://zzq77-xxjq-zzq-xxjq.example.net/en/1.html"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r.host for r in judge_urls(pages, URL_RULES, allowed_loss=0.02).collect() if not r.rule and r.verdict == "block"}
+    assert blocked == {f"zzq{i}-xxjq.example.com" for i in range(20)}
+    assert judge_urls(pages.limit(0), URL_RULES).count() == 0
+    assert judge_urls(pages.union(pages), URL_RULES).count() == 2 * len(urls)
+
+
 @pytest.mark.parametrize("others", [0, 3000])
 def test_lines_that_a_host_repeats_reject_a_document(spark, others):
     notice = "Please sign in or register to read the rest of this story on our site today"
@@ -56,6 +70,18 @@ def test_quality_follows_similar_documents(spark):
     assert len(scores) == 62 and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_quality_tells_words_of_the_same_shape_apart(spark):
+    draw, good, bad = random.Random(5), ["river", "stone", "cloud", "field"], ["bonus", "prize", "lucky", "cheap"]
+    rows = [(i, " ".join(draw.choices(good if i % 2 else bad, k=30))) for i in range(200)]
+    docs = spark.createDataFrame(rows + rows[150:] + [(300, "river stone " * 100_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(150)], "doc_id long, label int")
+    found = score_quality(docs, labels).collect()
+    assert len(found) == 251
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in found if 150 <= r.doc_id < 200)
+    assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert score_quality(docs.limit(0), labels).count() == 0
+
+
 def test_contained_items_are_found(spark):
     question, answer = "Which seven rivers cross the old stone valley before winter begins?", "Only the grey one."
     filler = " ".join(f"filler{i}" for i in range(300))
