@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 
 from .batches import repeat_ids, slices
+from .skew import join_common_keys
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -63,7 +64,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     lines and counts for no other document.  Rows that repeat an id lose the same lines.
 
     Only hashes are shuffled to find the shared lines, combined before the
-    shuffle; the texts are shuffled once, to meet the hashes they lose.
+    shuffle; the texts are shuffled once, to meet the hashes they lose.  The
+    documents of a very common line are shared between tasks.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"),
@@ -73,8 +75,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     shared = (held.groupBy("k1", "k2")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
               .where((F.col("first") < F.col("last")) & (F.col("n") >= min_documents))
-              .select("k1", "k2", "first"))
-    gone = (held.join(shared, ["k1", "k2"]).where("doc_id > first")
+              .select("k1", "k2", "first", "n").checkpoint())
+    gone = (join_common_keys(held, shared, ["k1", "k2"], "doc_id").where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set(F.struct("k1", "k2")).alias("gone")))
     result = StructType([texts.schema["row"], StructField("kept", BinaryType()),
                          StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
