@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from .batches import repeat_ids, slices
+from .skew import join_common_keys
 
 #: Odd multipliers of the two rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -83,7 +84,8 @@ def _runs(batches, size):
     windows of a frequent anchor are spread: each one's place is its own hash,
     and the run holds the anchor.  Rows come in order of ``doc_id``, so a run
     that this task knows from a smaller id is settled here; it joins settled
-    neighbours and holds nothing.
+    neighbours and holds nothing.  A run that a document repeats is one row with
+    all its positions.
     """
     unpack = ZstdDecompressor().decompress
     first: dict[tuple, int] = {}
@@ -105,17 +107,20 @@ def _runs(batches, size):
             starts = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (places[1:] != places[:-1])])
             ends, held = np.append(starts[1:], len(at)).tolist(), held.tobytes()
             settled: list[list[int]] = []
+            sent: dict[tuple, list[int]] = {}
             for start, end, begin, place in zip(starts.tolist(), ends, at[starts].tolist(),
                                                 places[starts].tolist()):
                 run = held[8 * start:8 * end]
                 if first.setdefault((place, run), key) == key:
-                    rows.append((key, begin, end - start, place, run))
+                    sent.setdefault((place, run), []).append(begin)
                 elif settled and settled[-1][1] == begin:
                     settled[-1][1] += end - start
                 else:
                     settled.append([begin, begin + end - start])
-            rows += [(key, begin, end - begin, key, None) for begin, end in settled]
-        yield _rows(rows, doc_id=pa.int64(), at=pa.int32(), n=pa.int32(), place=pa.int64(), run=pa.binary())
+            rows += [(key, begins, len(run) // 8, place, run) for (place, run), begins in sent.items()]
+            rows += [(key, [begin], end - begin, key, None) for begin, end in settled]
+        yield _rows(rows, doc_id=pa.int64(), begins=pa.list_(pa.int32()), n=pa.int32(), place=pa.int64(),
+                    run=pa.binary())
 
 
 def _seen_before(batches):
@@ -126,14 +131,14 @@ def _seen_before(batches):
     current, first = None, {}
     for batch in batches:
         found = []
-        for key, at, n, place, run in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, begins, n, place, run in zip(*(c.to_pylist() for c in batch.columns)):
             if place != current:
                 current, first = place, {}
             if run is None or first.setdefault(run, key) != key:
-                found.append((key, at, n))
+                found += [(key, at, n) for at in begins]
             else:
                 found += [(key, at + i, 1) for i, window in enumerate(memoryview(run).cast("q"))
-                          if first.setdefault(window, key) != key]
+                          if first.setdefault(window, key) != key for at in begins]
         yield _rows(found, doc_id=pa.int64(), at=pa.int32(), n=pa.int32())
 
 
@@ -191,12 +196,12 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     shared = (anchors.groupBy("anchor")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
               .where("first < last")
-              .select("anchor", F.when(F.col("n") > frequent, F.col("anchor")).alias("frequent")))
-    met = (anchors.join(shared, "anchor").groupBy("doc_id")
+              .select("anchor", "n", F.when(F.col("n") > frequent, F.col("anchor")).alias("frequent")).checkpoint())
+    met = (join_common_keys(anchors, shared, ["anchor"], "doc_id").groupBy("doc_id")
            .agg(F.collect_set("anchor").alias("anchors"), F.collect_set("frequent").alias("frequent")))
     # The same shuffle of the texts serves this join and the last one.
     runs = (texts.join(met, "doc_id", "left").sortWithinPartitions("doc_id")
-            .mapInArrow(lambda b: _runs(b, size), f"{FOUND}, place long, run binary"))
+            .mapInArrow(lambda b: _runs(b, size), "doc_id long, begins array<int>, n int, place long, run binary"))
     found = (runs.repartition("place").sortWithinPartitions("place", "doc_id")
              .mapInArrow(_seen_before, FOUND)
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found")))
