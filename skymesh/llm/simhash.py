@@ -79,7 +79,8 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     are within two bits exactly if some value is at most one bit from both, so
     each candidate is filed under itself and its one-bit neighbours among the
     bits that its mask leaves open.  At most 65 fingerprints meet under one
-    value, however many share a bucket, and no pairs are enumerated.
+    value, however many share a bucket, and no pairs are enumerated.  For a
+    radius of one, only the fingerprint that equals the value links to the others.
     """
     if radius not in (1, 2):
         raise ValueError("radius must be 1 or 2")
@@ -98,8 +99,9 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
              .select("id", "fp", F.explode(F.array_distinct(F.flatten(
                  F.transform("tables", lambda t: F.get(flips, t))))).alias("flip"))
              .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("spot")))
-    met = spots.agg(F.collect_set("id").alias("ids")).where(F.size("ids") > 1)
-    return met.select(F.explode("ids").alias("a"), F.array_min("ids").alias("b")).where("a != b")
+    centre = F.min("id") if radius == 2 else F.min(F.when(F.col("flip") == 0, F.col("id")))
+    met = spots.agg(F.collect_set("id").alias("ids"), centre.alias("b")).where("size(ids) > 1 AND b IS NOT NULL")
+    return met.select(F.explode("ids").alias("a"), "b").where("a != b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id",
