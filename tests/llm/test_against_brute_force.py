@@ -128,7 +128,18 @@ def test_token_counts(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = sorted((key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False)))
                       for key, text in texts)
-    assert sorted(map(tuple, token_counts.count_tokens(docs, table_size=50, sample_rows=5).collect())) == expected
+    assert sorted(map(tuple, token_counts.count_tokens(docs, table_size=50).collect())) == expected
+
+
+def test_frequent_pieces_are_those_of_all_texts(spark):
+    texts = [" ".join(f"w{(i * i + j) % 3001}" for j in range(i % 7)) + f"\nline{i % 11}  {'long' * (i % 13)}"
+             for i in range(5000)]
+    counts = Counter(p for t in texts for p in re.split("[ \n]", t) if len(p) <= token_counts.LONGEST_PIECE)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    as_frequent = {n: sum(other >= n for other in counts.values()) for n in set(counts.values())}
+    for size in (0, 10, 500, len(counts)):
+        expected = sorted(p for p, n in counts.items() if as_frequent[n] <= size)
+        assert sorted(token_counts.frequent_pieces(docs, size)) == expected
 
 
 def test_packed_sequences_restore_every_document(docs, texts):
